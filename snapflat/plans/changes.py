@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from snapflat.functions.time import epoch_seconds, utc_day
 from snapflat.operators.changes import CHANGE_VALUES, distinct_events, keyed, winning_events
 from snapflat.plans.common import changes, current_institutions_with
+from snapflat.plans.sql_parts import CURRENT_INSTITUTION_ROWS_SQL as CUR_SQL
 
 CHANGE_COLUMNS = ["change_id", "institution_id", "op", "event_time", "arrival_time", *CHANGE_VALUES]
 
@@ -147,3 +148,20 @@ def snapshot_with_changes(spark: SparkSession, base: str) -> DataFrame:
         *[F.when(from_change, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in CHANGE_VALUES],
         F.when(from_change, F.lit("change")).otherwise(F.lit("snapshot")).alias("source"),
     )
+
+
+SNAPSHOT_WITH_CHANGES_SQL = f"""
+WITH c AS ({CUR_SQL}),
+w AS (SELECT * FROM (
+        SELECT *, {KEY_SQL} AS institution_key,
+               row_number() OVER (PARTITION BY {KEY_SQL} ORDER BY event_time DESC, change_id DESC) AS rn
+        FROM institution_changes WHERE op IN ('upsert', 'delete') AND institution_id IS NOT NULL) WHERE rn = 1)
+SELECT coalesce(w.institution_key, c.institution_key) AS institution_key,
+       CASE WHEN w.op = 'upsert' THEN w.display_name ELSE c.display_name END AS display_name,
+       CASE WHEN w.op = 'upsert' THEN w.cited_by_count ELSE c.cited_by_count END AS cited_by_count,
+       CASE WHEN w.op = 'upsert' THEN w.works_count ELSE c.works_count END AS works_count,
+       CASE WHEN w.op = 'upsert' THEN w.country_code ELSE c.country_code END AS country_code,
+       CASE WHEN w.op = 'upsert' THEN 'change' ELSE 'snapshot' END AS source
+FROM c FULL OUTER JOIN w ON c.institution_key = w.institution_key
+WHERE w.op IS NULL OR w.op = 'upsert'
+"""
