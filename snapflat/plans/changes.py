@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapflat.functions.time import epoch_seconds, utc_day
+from snapflat.functions.time import utc_day
 from snapflat.operators.changes import CHANGE_VALUES, distinct_events, keyed, winning_events
 from snapflat.plans.common import changes, current_institutions_with
 from snapflat.plans.sql_parts import CURRENT_INSTITUTION_ROWS_SQL as CUR_SQL
@@ -48,7 +48,7 @@ FROM institution_changes GROUP BY 1
 def late_change_events(spark: SparkSession, base: str, limit_seconds: int = 3600) -> DataFrame:
     """Distinct events that reached the feed more than ``limit_seconds`` after they happened."""
     ch = changes(spark, base, ["change_id", "institution_id", "event_time", "arrival_time"])
-    delay = epoch_seconds(F.col("arrival_time")) - epoch_seconds(F.col("event_time"))
+    delay = (F.unix_micros("arrival_time") - F.unix_micros("event_time")) / F.lit(1e6)
     late = ch.withColumn("delay_seconds", delay).where(F.col("delay_seconds") > limit_seconds)
     return keyed(distinct_events(late)).select("change_id", "institution_key", "event_time", "arrival_time",
                                                "delay_seconds")
