@@ -2,7 +2,7 @@
 
 Each builder takes entity documents (the Parquet landing table or documents
 parsed from snapshot files; both have the same field names) and returns a flat
-DataFrame.  Output names and order are part of the contract of each table.
+DataFrame.  Output names and order are part of each table's definition.
 """
 
 from __future__ import annotations

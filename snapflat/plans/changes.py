@@ -108,19 +108,38 @@ FROM e GROUP BY 1, 2
 """
 
 
-def change_sessions(spark: SparkSession, base: str, gap: str = "30 minutes") -> DataFrame:
-    """Bursts of each institution's events separated by more than ``gap`` of quiet.
-
-    Built on ``session_window``; with local session merging enabled the
-    sessions are merged inside each task before the shuffle, so a hot
-    institution arrives at its reducer as sessions, not as raw events.
+def change_sessions(spark: SparkSession, base: str, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
+    """Bursts of each institution's events separated by more than ``gap_seconds`` of quiet.
+
+    An event starts a session when the previous event of its institution is
+    more than the gap earlier (or there is none); every event then belongs to
+    the latest session start at or before it.  Both "previous event" and
+    "latest start" are prefix scans, computed in two levels: inside one
+    (institution, time bucket) with a window, and across buckets from one
+    summary row per bucket.  No task ever orders a whole institution's
+    history, however large a share of the feed it holds.
     """
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     ev = keyed(distinct_events(changes(spark, base, ["change_id", "institution_id", "event_time"])))
-    grouped = ev.groupBy("institution_key", F.session_window("event_time", gap)).agg(
+    ev = ev.where(F.col("institution_key").isNotNull()).withColumn("t", F.unix_micros("event_time")).withColumn(
+        "b", F.floor(F.col("t") / F.lit(bucket_seconds * 1_000_000)))
+    in_bucket = Window.partitionBy("institution_key", "b").orderBy("t", "change_id")
+    earlier_buckets = Window.partitionBy("institution_key").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+
+    ev = ev.withColumn("prev_here", F.lag("t").over(in_bucket))
+    last_seen = ev.groupBy("institution_key", "b").agg(F.max("t").alias("bmax")).withColumn(
+        "prev_before", F.max("bmax").over(earlier_buckets)).drop("bmax")
+    ev = ev.join(last_seen, ["institution_key", "b"])
+    prev = F.coalesce(F.col("prev_here"), F.col("prev_before"))
+    starts = prev.isNull() | (F.col("t") - prev > F.lit(gap_seconds * 1_000_000))
+    ev = ev.withColumn("start_t", F.when(starts, F.col("t")))
+    ev = ev.withColumn("start_here", F.max("start_t").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    carried = ev.groupBy("institution_key", "b").agg(F.max("start_t").alias("bstart")).withColumn(
+        "start_before", F.max("bstart").over(earlier_buckets)).drop("bstart")
+    ev = ev.join(carried, ["institution_key", "b"])
+    session = F.coalesce(F.col("start_here"), F.col("start_before"))
+    return ev.groupBy("institution_key", session.alias("sid")).agg(
         F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("events"))
-    return grouped.select("institution_key", "session_start", "session_end", "events")
+        F.count(F.lit(1)).alias("events")).select("institution_key", "session_start", "session_end", "events")
 
 
 CHANGE_SESSIONS_SQL = f"""

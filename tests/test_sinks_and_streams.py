@@ -137,3 +137,23 @@ def test_incremental_publish_resumes_without_repeats(spark, tmp_path):
     want = spark.read.parquet(str(tmp_path / "full" / "institutions"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert spark.read.parquet(f"{target}/institutions").where(F.col("updated_date").isNull()).count() == 0
+
+
+def test_sessions_across_hour_edges_ties_and_exact_gaps(spark, tmp_path):
+    from snapflat.plans import changes as ch
+
+    start = dt.datetime(2024, 1, 1, 0, 50)
+    offsets = [0, 30, 60, 60, 91, 300]
+    rows = [(i + 1, "https://example.org/I1", "upsert", start + dt.timedelta(minutes=m)) for i, m in enumerate(offsets)]
+    rows.append((9, "https://example.org/I2", "delete", start))
+    rows.append((9, "https://example.org/I2", "delete", start))
+    base = str(tmp_path)
+    spark.createDataFrame(rows, "change_id bigint, institution_id string, op string, event_time timestamp").write.parquet(
+        f"{base}/institution_changes.parquet")
+    got = sorted((r.institution_key, r.session_start, r.session_end, r.events)
+                 for r in ch.change_sessions(spark, base).collect())
+
+    def m(x):
+        return start + dt.timedelta(minutes=x)
+
+    assert got == [("I1", m(0), m(60), 4), ("I1", m(91), m(91), 1), ("I1", m(300), m(300), 1), ("I2", m(0), m(0), 1)]
