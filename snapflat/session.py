@@ -14,8 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution (coalescing, skew-join
-# splitting, runtime broadcast choice), UTC time, Arrow for pandas UDFs and
-# map-side merging of session windows so a hot key is reduced before the shuffle,
+# splitting, runtime broadcast choice), UTC time, Arrow for pandas UDFs
 # and RocksDB for streaming state that grows with the feed (seen change ids).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -23,7 +22,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
