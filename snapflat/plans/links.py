@@ -13,11 +13,29 @@ from pyspark.sql import functions as F
 
 from snapflat.functions.keys import short_key
 from snapflat.functions.norm import clean_code
-from snapflat.operators import entities
+from snapflat.operators import entities, joins
 from snapflat.plans.common import current_institutions_with, current_publishers_with, institution_docs, publisher_docs
 from snapflat.plans.sql_parts import CURRENT_INSTITUTION_ROWS_SQL, CURRENT_PUBLISHER_ROWS_SQL, T1_SQL, T2_SQL, T3_SQL, T4_SQL, T5_SQL
 
 
+class _LazyTables(dict):
+    """The five flat tables of a data folder, each built only when a join asks for it."""
+
+    def __init__(self, spark, base):
+        super().__init__()
+        self._make = {"institutions": _t1, "associated_institutions": _t2, "roles": _t3, "publishers": _t4,
+                      "publisher_roles": _t5}
+        self._args = (spark, base)
+
+    def __missing__(self, name):
+        self[name] = self._make[name](*self._args)
+        return self[name]
+
+
+def _tables(spark, base):
+    return _LazyTables(spark, base)
+
+
 def _t1(spark, base):
     return entities.institutions(institution_docs(spark, base, ["id"] + entities.INSTITUTION_COLUMNS))
 
@@ -40,11 +58,7 @@ def _t5(spark, base):
 
 def institution_publishers(spark: SparkSession, base: str) -> DataFrame:
     """Institutions joined to the publishers they act as, by name (T1 ⋈ T3 ⋈ T4)."""
-    t1 = _t1(spark, base).select("institution_key", F.col("display_name").alias("institution_name"))
-    t3 = _t3(spark, base).select("institution_key", "role_id")
-    t4 = _t4(spark, base).select(F.col("publisher_key").alias("role_id"), F.col("display_name").alias("publisher_name"))
-    joined = t1.join(t3, "institution_key").join(t4, "role_id")
-    return joined.select("institution_key", "institution_name", F.col("role_id").alias("publisher_key"), "publisher_name")
+    return joins.institution_publishers(_tables(spark, base))
 
 
 INSTITUTION_PUBLISHERS_SQL = f"""
@@ -56,11 +70,7 @@ JOIN ({T4_SQL}) t4 ON t3.role_id = t4.publisher_key
 
 def publisher_institutions(spark: SparkSession, base: str) -> DataFrame:
     """Publishers joined to the institutions their roles name, with the role's work count (T4 ⋈ T5 ⋈ T1)."""
-    t4 = _t4(spark, base).select("publisher_key", F.col("display_name").alias("publisher_name"))
-    t5 = _t5(spark, base).select("publisher_key", F.col("institution_id").alias("institution_key"), "works_count")
-    t1 = _t1(spark, base).select("institution_key", F.col("display_name").alias("institution_name"))
-    joined = t4.join(t5, "publisher_key").join(t1, "institution_key")
-    return joined.select("publisher_key", "publisher_name", "institution_key", "institution_name", "works_count")
+    return joins.publisher_institutions(_tables(spark, base))
 
 
 PUBLISHER_INSTITUTIONS_SQL = f"""
@@ -73,11 +83,7 @@ JOIN ({T1_SQL}) t1 ON t5.institution_id = t1.institution_key
 
 def institution_associations(spark: SparkSession, base: str) -> DataFrame:
     """Each institution row joined to the prefixed attributes of its associated institutions (T1 ⋈ T2)."""
-    t1 = _t1(spark, base).select("institution_key", F.col("display_name").alias("institution_name"))
-    t2 = _t2(spark, base).select(
-        "institution_key", *[F.col(c).alias(f"associated_{c}") for c in ("country_code", "display_name", "relationship", "type")]
-    )
-    return t1.join(t2, "institution_key")
+    return joins.institution_associations(_tables(spark, base))
 
 
 INSTITUTION_ASSOCIATIONS_SQL = f"""
@@ -90,12 +96,7 @@ FROM ({T1_SQL}) t1 JOIN ({T2_SQL}) t2 ON t1.institution_key = t2.institution_key
 
 def dangling_publisher_roles(spark: SparkSession, base: str) -> DataFrame:
     """Publisher keys named by institution publisher roles that match no publisher document."""
-    t3 = _t3(spark, base)
-    keys = _t4(spark, base).select(F.col("publisher_key").alias("role_id")).where(F.col("role_id").isNotNull()).distinct()
-    dangling = t3.join(keys, "role_id", "left_anti")
-    return dangling.groupBy("role_id").agg(
-        F.count(F.lit(1)).alias("roles"), F.countDistinct("institution_key").alias("institutions")
-    )
+    return joins.dangling_publisher_roles(_tables(spark, base))
 
 
 DANGLING_PUBLISHER_ROLES_SQL = f"""
@@ -108,13 +109,7 @@ GROUP BY role_id
 
 def dangling_institution_roles(spark: SparkSession, base: str) -> DataFrame:
     """Institution keys named by publishers' institution roles that match no institution document."""
-    t5 = _t5(spark, base).where(F.col("role") == "institution")
-    keys = _t1(spark, base).select(F.col("institution_key").alias("institution_id")).where(
-        F.col("institution_id").isNotNull()).distinct()
-    dangling = t5.join(keys, "institution_id", "left_anti")
-    return dangling.groupBy("institution_id").agg(
-        F.count(F.lit(1)).alias("roles"), F.countDistinct("publisher_key").alias("publishers")
-    )
+    return joins.dangling_institution_roles(_tables(spark, base))
 
 
 DANGLING_INSTITUTION_ROLES_SQL = f"""
@@ -132,13 +127,7 @@ def mutual_institution_publisher_links(spark: SparkSession, base: str) -> DataFr
     Both claim sets are tagged and unioned, then one aggregation per pair
     (with a map-side partial step) replaces a full outer join.
     """
-    by_inst = _t3(spark, base).select(
-        "institution_key", F.col("role_id").alias("publisher_key"), F.lit(True).alias("i"), F.lit(False).alias("p"))
-    by_pub = _t5(spark, base).where(F.col("role") == "institution").select(
-        F.col("institution_id").alias("institution_key"), "publisher_key", F.lit(False).alias("i"), F.lit(True).alias("p"))
-    claims = by_inst.unionByName(by_pub).where(F.col("institution_key").isNotNull() & F.col("publisher_key").isNotNull())
-    return claims.groupBy("institution_key", "publisher_key").agg(
-        F.max("i").alias("claimed_by_institution"), F.max("p").alias("claimed_by_publisher"))
+    return joins.mutual_links(_tables(spark, base))
 
 
 MUTUAL_INSTITUTION_PUBLISHER_LINKS_SQL = f"""
@@ -212,8 +201,4 @@ def approx_top_role_publishers(spark: SparkSession, base: str, share: float = 0.
     grand total is a one-row aggregate of those counts, joined back as a scalar.
     Counts are exact, which is within any approximation bound.
     """
-    counts = _t3(spark, base).groupBy("role_id").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total"))
-    top = counts.crossJoin(F.broadcast(total)).where(
-        F.col("role_id").isNotNull() & (F.col("n") >= F.col("total") * F.lit(share)))
-    return top.select("role_id", F.col("n").alias("estimated_roles"))
+    return joins.top_role_publishers(_t3(spark, base), share)

@@ -68,3 +68,35 @@ def test_flat_table_plan_is_narrow(spark, tmp_path):
     plan = institutions(read_documents(spark, root, "institutions"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert read_documents(spark, root, "institutions").where(F.col("id").isNull()).count() == 3
+
+
+def test_failfast_mode_rejects_malformed_lines(spark, tmp_path):
+    import pytest
+
+    from snapflat.sources.snapshot import read_snapshot
+
+    root = _snapshot(tmp_path)
+    assert read_snapshot(spark, f"{root}/institutions").count() == 6
+    with pytest.raises(Exception):
+        read_snapshot(spark, f"{root}/institutions", mode="FAILFAST").collect()
+
+
+def test_table_joins_on_built_tables(spark):
+    from snapflat.operators import joins
+
+    tables = {
+        "institutions": spark.createDataFrame([("I1", "Inst"), ("I1", "Inst v2"), (None, "x")],
+                                              "institution_key string, display_name string"),
+        "roles": spark.createDataFrame([("I1", "P1", "publisher"), ("I1", "P9", "publisher"), (None, "P1", "publisher")],
+                                       "institution_key string, role_id string, role string"),
+        "publishers": spark.createDataFrame([("P1", 3, "Pub")], "publisher_key string, cited_by_count bigint, display_name string"),
+        "publisher_roles": spark.createDataFrame([("P1", "I1", "institution", 4), ("P1", "I7", "institution", 1)],
+                                                 "publisher_key string, institution_id string, role string, works_count bigint"),
+    }
+    assert sorted(tuple(r) for r in joins.institution_publishers(tables).collect()) == [
+        ("I1", "Inst", "P1", "Pub"), ("I1", "Inst v2", "P1", "Pub")]
+    assert {r.role_id: r.roles for r in joins.dangling_publisher_roles(tables).collect()} == {"P9": 1}
+    assert {r.institution_id for r in joins.dangling_institution_roles(tables).collect()} == {"I7"}
+    links = {(r.institution_key, r.publisher_key): (r.claimed_by_institution, r.claimed_by_publisher)
+             for r in joins.mutual_links(tables).collect()}
+    assert links == {("I1", "P1"): (True, True), ("I1", "P9"): (True, False), ("I7", "P1"): (False, True)}
