@@ -107,8 +107,25 @@ def citation_growth(spark: SparkSession, base: str) -> DataFrame:
         _sum_field(cby, "cited_by_count", 2023).alias("cited_2023"),
     )
     rows = rows.withColumn("growth", F.col("cited_2023") - F.col("cited_2022"))
-    w = Window.partitionBy("country_code").orderBy(F.col("growth").desc())
-    return rows.withColumn("rank_in_country", F.rank().over(w).cast("int"))
+    ranks = _ranks(rows, "country_code", "growth").withColumnRenamed("country_code", "_cc").withColumnRenamed(
+        "growth", "_g")
+    same = F.col("country_code").eqNullSafe(F.col("_cc")) & F.col("growth").eqNullSafe(F.col("_g"))
+    return rows.join(ranks, same, "left").select(
+        "institution_key", "country_code", "cited_2022", "cited_2023", "growth",
+        F.col("rank").cast("int").alias("rank_in_country"))
+
+
+def _ranks(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Rank of every distinct ``value`` in its ``group``, descending, ties sharing a rank (1, 1, 3).
+
+    The rank is one plus the number of rows with a strictly greater value, a
+    running sum over the distinct values of a group.  Counting rows per
+    distinct value first is an aggregate with a map-side step, so the window
+    only orders distinct values, however many rows a large country holds.
+    """
+    counts = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy(group).orderBy(F.col(value).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select(group, value, (F.coalesce(F.sum("n").over(w), F.lit(0)) + 1).alias("rank"))
 
 
 CITATION_GROWTH_SQL = f"""

@@ -141,3 +141,29 @@ def test_family_components(spark, data_root, folder):
     want = {n: (min(ms), len(ms)) for ms in members.values() for n in ms}
     got = {r.node_key: (r.component_key, r.component_size) for r in hi.institution_family_components(spark, base).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_remap_merged_publisher_roles(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    final = {r.id: r.final_id for r in hi.resolve_merged_ids(spark, base).collect() if r.entity == "publishers"}
+    pubs = {_sk(i) for i in pd.read_parquet(f"{base}/publisher_docs.parquet").id if i is not None}
+    want = []
+    for doc_id, arr in pd.read_parquet(f"{base}/institution_docs.parquet", columns=["id", "roles"]).itertuples(index=False):
+        for e in arr if arr is not None else []:
+            if e is not None and e["role"] == "publisher" and e["id"] is not None:
+                rid = _sk(e["id"])
+                merged = rid in final
+                resolved = (final[rid] or rid) if merged else rid
+                want.append((_sk(doc_id), rid, resolved, merged, resolved in pubs))
+    got = [tuple(r) for r in hi.remap_merged_publisher_roles(spark, base).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_upsert_partition_equals_current(spark, data_root):
+    from snapflat.plans import entity_tables, versions
+
+    base = f"{data_root}/sf0.01"
+    merged = versions.upsert_institution_partition(spark, base)
+    current = entity_tables.current_institutions(spark, base)
+    assert merged.exceptAll(current).count() == 0 and current.exceptAll(merged).count() == 0
