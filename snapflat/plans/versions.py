@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapflat.functions.keys import short_key
 from snapflat.operators import tables as vt
 from snapflat.operators.versions import INSTITUTION_CURRENT_COLUMNS, VERSION_ORDER, current_institutions, latest_by_key
 from snapflat.plans.common import institution_docs
@@ -43,7 +44,7 @@ def merge_partition(current: DataFrame, incoming_docs: DataFrame) -> DataFrame:
     An incoming row replaces the stored one only when it wins the version
     order; merging the same rows again changes nothing.
     """
-    incoming = current_institutions(incoming_docs)
+    incoming = incoming_docs.select(short_key("id").alias("institution_key"), *INSTITUTION_CURRENT_COLUMNS[1:])
     both = current.select(*INSTITUTION_CURRENT_COLUMNS).unionByName(incoming)
     return latest_by_key(both, "institution_key", VERSION_ORDER, INSTITUTION_CURRENT_COLUMNS[1:]).select(
         *INSTITUTION_CURRENT_COLUMNS)
