@@ -1,0 +1,64 @@
+"""Key-bucketed Parquet tables updated by merge: a merge rewrites only the buckets its keys touch.
+
+Rows live under ``<root>/_bucket=<n>/`` with ``n = pmod(xxhash64(key), buckets)``.
+A merge reads the touched buckets (partition pruning), combines them with the
+incoming rows, materialises the result with ``checkpoint()`` and replaces just
+those bucket folders (dynamic partition overwrite).  Cost per merge follows the
+incoming keys, not the table size.  The combine step must be idempotent
+(applying the same rows twice gives the same table), so a merge interrupted
+part-way and run again leaves the table correct.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from snapflat.session import shared_dir
+
+BUCKET = "_bucket"
+
+
+def _has_buckets(spark: SparkSession, root: str) -> bool:
+    """Whether ``root`` holds at least one bucket folder (dynamic overwrite writes no root marker)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return False
+    return any(st.isDirectory() and st.getPath().getName().startswith(f"{BUCKET}=") for st in fs.listStatus(p))
+
+
+def bucket_of(key: F.Column, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def merge_into(spark: SparkSession, root: str, incoming: DataFrame, key: str,
+               combine: Callable[[DataFrame | None, DataFrame], DataFrame], buckets: int = 64) -> None:
+    """Merge ``incoming`` into the bucketed table at ``root`` with ``combine(current, incoming)``.
+
+    ``combine`` receives the current rows of the touched buckets (``None`` when
+    the table does not exist yet) and the incoming rows, both without the
+    bucket column, and returns the new rows of those buckets.
+    """
+    tagged = incoming.withColumn(BUCKET, bucket_of(F.col(key), buckets))
+    touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    current = None
+    if _has_buckets(spark, root):
+        current = spark.read.parquet(root).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    merged = combine(current, tagged.drop(BUCKET)).withColumn(BUCKET, bucket_of(F.col(key), buckets))
+    shared_dir(spark)
+    merged = merged.checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
+     .parquet(root))
+
+
+def read(spark: SparkSession, root: str) -> DataFrame | None:
+    """The table without its bucket column, or ``None`` before the first merge."""
+    if not _has_buckets(spark, root):
+        return None
+    return spark.read.parquet(root).drop(BUCKET)

@@ -55,7 +55,10 @@ def maintain_current_institutions(spark: SparkSession, docs: DataFrame, table_ro
 
     Every merge commits a new table version; a partition whose version is
     already committed is skipped, so a rerun after a stop resumes where it
-    left off.  Returns the final table.
+    left off.  Each snapshot partition holds institutions spread over the
+    whole key space, so a merge rewrites the table once; a key-bucketed
+    layout would touch every bucket anyway and only add a copy.  Returns the
+    final table.
     """
     if not vt.has_version(spark, table_root, 0):
         vt.commit(current_institutions(docs.where(F.col("updated_date") <= F.lit(cut))), table_root, 0)

@@ -3,9 +3,9 @@
 Sources are file streams with a declared schema, so new files in the landing
 folder are picked up batch by batch and progress lives in the checkpoint
 folder.  Sinks are either Spark's exactly-once file sink or ``foreachBatch``
-merges into versioned tables whose version number is the batch id: a batch
-replayed after a restart rewrites the same version, so nothing is applied
-twice and nothing is lost.
+merges into key-bucketed tables that rewrite only the buckets a batch
+touches; every merge is idempotent, so a batch replayed after a restart is
+applied once and nothing is lost.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapflat.functions.keys import short_key
-from snapflat.operators import tables as vt
+from snapflat.operators import bucketed as bt
 from snapflat.operators.changes import APPLIED_COLUMNS, applied_state, merge_winners, valid_op, winning_events
 
 CHANGE_SCHEMA = T.StructType([
@@ -50,32 +50,32 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def apply_changes(spark: SparkSession, source: str, state_root: str, quarantine_root: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None, glob: str | None = None) -> None:
+                  max_files_per_trigger: int | None = None, glob: str | None = None, buckets: int = 64) -> None:
     """Process every change file available now: upsert or delete each institution by its winning event.
 
     The state table keeps the winning event of every key, deletes included, so
     an older event that arrives late cannot resurrect a deleted institution.
-    Events with an unknown or null op go to the quarantine table.
+    Each batch merges into a key-bucketed table, rewriting only the buckets
+    its institutions fall in; the winner merge is idempotent, so a batch
+    replayed after a restart changes nothing.  Events with an unknown or null
+    op go to the quarantine table, one folder per batch.
     """
     stream = change_stream(spark, source, max_files_per_trigger, glob)
     sess = spark
 
+    def combine(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+        return incoming if current is None else merge_winners(current, incoming)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if vt.has_version(sess, state_root, batch_id):
-            return
-        bad = batch.where(~valid_op())
-        bad.write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/batch={batch_id:012d}")
-        incoming = winning_events(batch)
-        current = vt.read_latest(sess, state_root)
-        merged = incoming if current is None else merge_winners(current, incoming)
-        vt.commit(merged, state_root, batch_id)
+        batch.where(~valid_op()).write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/batch={batch_id:012d}")
+        bt.merge_into(sess, state_root, winning_events(batch), "institution_key", combine, buckets)
 
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
 
 
 def current_state(spark: SparkSession, state_root: str) -> DataFrame:
     """Institutions whose winning change is an upsert."""
-    state = vt.read_latest(spark, state_root)
+    state = bt.read(spark, state_root)
     if state is None:
         return spark.createDataFrame([], T.StructType([f for f in _APPLIED_SCHEMA.fields]))
     return applied_state(state)
@@ -97,27 +97,36 @@ EVENT_COLUMNS = ["change_id", "institution_id", "op", "event_time", "arrival_tim
 
 
 def dedupe_changes(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None, glob: str | None = None) -> None:
-    """Keep one row per change id with its delivery count, merging each batch into a versioned table."""
+                   max_files_per_trigger: int | None = None, glob: str | None = None, buckets: int = 64) -> None:
+    """Keep one row per change id with its delivery count.
+
+    The table holds one row per change id and batch (deliveries seen in that
+    batch); a batch replaces its own rows in the buckets it touches, so a
+    replayed batch is counted once.  Reading sums the batches.
+    """
     stream = change_stream(spark, source, max_files_per_trigger, glob)
     sess = spark
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if vt.has_version(sess, table_root, batch_id):
-            return
         incoming = batch.groupBy("change_id").agg(
-            *[F.max(c).alias(c) for c in EVENT_COLUMNS[1:]], F.count(F.lit(1)).alias("deliveries"))
-        current = vt.read_latest(sess, table_root)
-        if current is not None:
-            incoming = current.unionByName(incoming).groupBy("change_id").agg(
-                *[F.max(c).alias(c) for c in EVENT_COLUMNS[1:]], F.sum("deliveries").cast("bigint").alias("deliveries"))
-        vt.commit(incoming, table_root, batch_id)
+            *[F.max(c).alias(c) for c in EVENT_COLUMNS[1:]], F.count(F.lit(1)).alias("deliveries")).withColumn(
+            "batch_id", F.lit(batch_id).cast("bigint"))
+
+        def combine(current: DataFrame | None, rows: DataFrame) -> DataFrame:
+            if current is None:
+                return rows
+            return current.where(F.col("batch_id") != batch_id).unionByName(rows)
+
+        bt.merge_into(sess, table_root, incoming, "change_id", combine, buckets)
 
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
 
 
 def deduped_events(spark: SparkSession, table_root: str) -> DataFrame:
-    return vt.read_latest(spark, table_root).select(*EVENT_COLUMNS, "deliveries")
+    """One row per change id: the event's fields and its deliveries over all batches."""
+    rows = bt.read(spark, table_root)
+    return rows.groupBy("change_id").agg(*[F.max(c).alias(c) for c in EVENT_COLUMNS[1:]],
+                                         F.sum("deliveries").cast("bigint").alias("deliveries"))
 
 
 def hourly_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
