@@ -83,4 +83,6 @@ def institution_type_classifier(spark: SparkSession, base: str, out_dir: str | N
     scored.select("institution_key", "predicted_type", "set", "label").write.mode("overwrite").parquet(f"{out}/predictions")
     saved = spark.read.parquet(f"{out}/predictions")
     held_out_accuracy(saved).write.mode("overwrite").parquet(f"{out}/heldout_accuracy")
+    report = spark.read.parquet(f"{out}/heldout_accuracy").collect()[0]
+    print(f"type classifier: held-out accuracy {report.accuracy:.4f} over {report.rows} institutions")
     return saved.select("institution_key", "predicted_type", "set")
