@@ -157,3 +157,25 @@ def test_sessions_across_hour_edges_ties_and_exact_gaps(spark, tmp_path):
         return start + dt.timedelta(minutes=x)
 
     assert got == [("I1", m(0), m(60), 4), ("I1", m(91), m(91), 1), ("I1", m(300), m(300), 1), ("I2", m(0), m(0), 1)]
+
+
+def test_watermark_drops_events_behind_it(spark):
+    work = _scratch(spark, "watermark")
+    landing = f"{work}/landing"
+
+    def at(h, m):
+        return dt.datetime(2024, 1, 1, h, m)
+
+    # Made-up events: two in the 10:00 hour, then one at 12:00 that moves the watermark to 11:50,
+    # then a late 10:15 event that is behind it and must not reopen the finished window.
+    steps = [
+        [(1, "https://example.org/I1", "upsert", at(10, 0), at(10, 1)), (2, "https://example.org/I2", "upsert", at(10, 30), at(10, 31))],
+        [(3, "https://example.org/I1", "upsert", at(12, 0), at(12, 1))],
+        [(4, "https://example.org/I3", "upsert", at(10, 15), at(12, 5))],
+    ]
+    cols = "change_id bigint, institution_id string, op string, event_time timestamp, arrival_time timestamp"
+    for i, rows in enumerate(steps):
+        spark.createDataFrame(rows, cols).coalesce(1).write.parquet(f"{landing}/step={i}")
+        sc.watermarked_counts(spark, landing, f"{work}/counts", f"{work}/checkpoint")
+    got = {(r.window_start, r.window_end): r.events for r in spark.read.parquet(f"{work}/counts").collect()}
+    assert got == {(at(10, 0), at(11, 0)): 2}
