@@ -121,3 +121,27 @@ def test_type_classifier_held_out_accuracy(spark, data_root):
     assert sets <= {"heldout", "unlabelled"}
     assert out.where("predicted_type NOT IN ('education','healthcare','company','government','nonprofit',"
                      "'facility','archive','other')").count() == 0
+
+
+def test_entity_resolution_clusters_are_consistent(spark, data_root):
+    from snapflat.plans import resolution
+
+    base = f"{data_root}/sf0.01"
+    rows = resolution.institution_entity_resolution(spark, base).collect()
+    cluster = {r.institution_key: r.cluster_key for r in rows}
+    members = defaultdict(set)
+    for r in rows:
+        members[r.cluster_key].add(r.institution_key)
+    for r in rows:
+        assert r.cluster_key == min(members[r.cluster_key]) and r.cluster_size == len(members[r.cluster_key])
+    merges = pd.read_parquet(f"{base}/merged_ids.parquet")
+    merges = merges[merges.entity == "institutions"]
+    for a, b in zip(merges.id, merges.merge_into_id):
+        if a in cluster and b in cluster:
+            assert cluster[a] == cluster[b]
+    cur = _current(pd.read_parquet(f"{base}/institution_docs.parquet"), "institution_key")
+    by_ror = defaultdict(set)
+    for k, ror in zip(cur.institution_key, cur.ror):
+        if ror is not None:
+            by_ror[ror.strip().lower()].add(cluster[k])
+    assert all(len(c) == 1 for c in by_ror.values())
