@@ -81,11 +81,10 @@ def top_role_publishers(roles: DataFrame, share: float = 0.0075) -> DataFrame:
     """Publisher keys named by at least ``share`` of all institution publisher roles, with their counts.
 
     Counts per key combine map-side before the shuffle (a hot key costs one
-    partial row per task); the total is a one-row aggregate of those counts,
-    joined back as a scalar.  Counts are exact.
+    partial row per task); the total is a scalar subquery over those counts,
+    which reuses the same shuffle.  Counts are exact.
     """
     counts = roles.groupBy("role_id").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total"))
-    top = counts.crossJoin(F.broadcast(total)).where(
-        F.col("role_id").isNotNull() & (F.col("n") >= F.col("total") * F.lit(share)))
+    total = counts.agg(F.sum("n")).scalar()
+    top = counts.where(F.col("role_id").isNotNull() & (F.col("n") >= total * F.lit(share)))
     return top.select("role_id", F.col("n").alias("estimated_roles"))

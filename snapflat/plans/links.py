@@ -198,7 +198,7 @@ def approx_top_role_publishers(spark: SparkSession, base: str, share: float = 0.
 
     One scan of the roles: counts per publisher key are combined map-side
     before the shuffle (a hot key costs one partial row per task), and the
-    grand total is a one-row aggregate of those counts, joined back as a scalar.
+    grand total is a scalar subquery over those counts.
     Counts are exact, which is within any approximation bound.
     """
     return joins.top_role_publishers(_t3(spark, base), share)
