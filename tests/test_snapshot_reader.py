@@ -19,6 +19,7 @@ LINES = [
     '[{"id": "https://example.org/I4"}, {"id": "https://example.org/I5"}]',
     '"just text"',
     '{"id": "https://example.org/I6", "roles": [null, {"id": "https://example.org/P1", "role": "publisher", "works_count": 1.5}]}',
+    '{"id": "https://example.org/I7", "display_name": 7, "country_code": "FR", "roles": [{"id": 5, "role": true}]}',
 ]
 
 
@@ -39,15 +40,19 @@ def test_documents_follow_the_line_rules(spark, tmp_path):
     root = _snapshot(tmp_path)
     docs = read_documents(spark, root, "institutions")
     rows = docs.select("id", "cited_by_count", "works_count", "updated_date", "roles").collect()
-    assert len(rows) == 6
+    assert len(rows) == 7
     by_id = {r.id: r for r in rows if r.id}
-    assert set(by_id) == {"https://example.org/I1", "https://example.org/I2", "https://example.org/I6"}
+    assert set(by_id) == {"https://example.org/I1", "https://example.org/I2", "https://example.org/I6",
+                          "https://example.org/I7"}
+    seven = docs.where(F.col("id") == "https://example.org/I7").select("display_name", "country_code", "roles").first()
+    assert seven.display_name is None and seven.country_code == "FR"
+    assert seven.roles[0].id is None and seven.roles[0].role is None
     assert by_id["https://example.org/I2"].cited_by_count is None and by_id["https://example.org/I2"].works_count is None
     assert by_id["https://example.org/I1"].updated_date == dt.date(2023, 8, 30)
     assert sum(1 for r in rows if r.id is None) == 3
     roles = by_id["https://example.org/I6"].roles
     assert roles[0] is None and roles[1].works_count is None and roles[1].role == "publisher"
-    assert institutions(docs).count() == 6
+    assert institutions(docs).count() == 7
 
 
 def test_line_numbers_and_statuses(spark, tmp_path):
@@ -57,7 +62,7 @@ def test_line_numbers_and_statuses(spark, tmp_path):
     assert got == {
         1: ("ok", None), 2: ("type_error", "cited_by_count"), 3: ("blank", None), 4: ("blank", None),
         5: ("malformed", None), 6: ("malformed", None), 7: ("malformed", None),
-        8: ("type_error", "roles[].works_count"),
+        8: ("type_error", "roles[].works_count"), 9: ("type_error", "display_name"),
     }
     paths = {r.file_path for r in read_lines(spark, root, "institutions").select("file_path").distinct().collect()}
     assert paths == {"institutions/updated_date=2023-08-30/part_000.gz"}
@@ -76,7 +81,7 @@ def test_failfast_mode_rejects_malformed_lines(spark, tmp_path):
     from snapflat.sources.snapshot import read_snapshot
 
     root = _snapshot(tmp_path)
-    assert read_snapshot(spark, f"{root}/institutions").count() == 6
+    assert read_snapshot(spark, f"{root}/institutions").count() == 7
     with pytest.raises(Exception):
         read_snapshot(spark, f"{root}/institutions", mode="FAILFAST").collect()
 
