@@ -83,3 +83,14 @@ def test_publishing_twice_and_smaller_rerun(spark, tmp_path):
     assert smaller == {"institutions": 4, "associated_institutions": 4, "roles": 4, "publishers": 1, "publisher_roles": 1}
     keys = {r.institution_key for r in spark.read.parquet(f"{target}/institutions").collect()}
     assert keys == {"I0", "I1", "I2", "I3"}
+
+
+def test_publish_refuses_a_target_inside_the_source(spark, tmp_path):
+    import pytest
+
+    root = str(tmp_path / "snap")
+    _snapshot(root, 1)
+    with pytest.raises(ValueError):
+        snapshot_jobs.publish(spark, root, f"{root}/processed")
+    with pytest.raises(ValueError):
+        snapshot_jobs.stage_snapshot(spark, root, root)
