@@ -34,12 +34,35 @@ def institution_family_components(spark: SparkSession, base: str) -> DataFrame:
         F.explode(F.filter("associated_institutions", lambda e: e.getField("id").isNotNull())).alias("e"),
     ).select("a", short_key(F.col("e.id")).alias("b"))
     nodes = cur.select(F.col("institution_key").alias("node")).unionByName(edges.select(F.col("b").alias("node")))
+    return _families(nodes, edges)
+
+
+def _families(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     comp = connected_components(nodes, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").select(
         F.col("node").alias("node_key"), F.col("component").alias("component_key"), "component_size")
 
 
+def publisher_family_components(spark: SparkSession, base: str) -> DataFrame:
+    """Publisher families: connected components of the parent graph, ignoring edge direction.
+
+    Publishers named only as a parent (no current document of their own) are
+    nodes too, flagged by ``has_document``; the component key is the least
+    publisher key of the family.
+    """
+    cur = current_publishers_with(spark, base, [])
+    edges = cur.where(F.col("parent_key").isNotNull()).select(
+        F.col("publisher_key").alias("a"), F.col("parent_key").alias("b"))
+    keys = cur.select(F.col("publisher_key").alias("node"))
+    nodes = keys.unionByName(edges.select(F.col("b").alias("node")))
+    fam = _families(nodes, edges)
+    return fam.join(keys.withColumn("has_document", F.lit(True)).withColumnRenamed("node", "node_key"),
+                    "node_key", "left").select(
+        F.col("node_key").alias("publisher_key"), F.col("component_key").alias("family_key"),
+        F.col("component_size").alias("family_size"), F.coalesce("has_document", F.lit(False)).alias("has_document"))
+
+
 def _lineage(spark: SparkSession, base: str) -> DataFrame:
     cur = current_publishers_with(spark, base, []).cache()
     parents = cur.where(F.col("parent_key").isNotNull()).select(F.col("publisher_key").alias("key"),

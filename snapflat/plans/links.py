@@ -193,6 +193,38 @@ FROM p JOIN i ON p.institution_key = i.institution_key GROUP BY publisher_key
 """
 
 
+def role_works_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Works of each current publisher's institution roles, summed per country of the named institutions.
+
+    Identical repeated elements of one roles array count once (the array is
+    deduplicated inside the row, so no shuffle is spent on it).  Elements
+    whose institution matches no current institution are left out.  A hot
+    publisher is spread by the partial aggregate before the shuffle.
+    """
+    pubs = current_publishers_with(spark, base, ["roles"])
+    named = F.array_distinct(F.transform(
+        F.filter("roles", lambda e: e.getField("role") == "institution"),
+        lambda e: F.struct(short_key(e.getField("id")).alias("institution_key"),
+                           e.getField("works_count").alias("works_count"))))
+    roles = pubs.select("publisher_key", F.explode(named).alias("e")).select(
+        "publisher_key", "e.institution_key", "e.works_count")
+    inst = current_institutions_with(spark, base, []).select(
+        "institution_key", clean_code("country_code").alias("country_code"))
+    return roles.join(inst, "institution_key").groupBy("publisher_key", "country_code").agg(
+        F.countDistinct("institution_key").alias("institutions"),
+        F.coalesce(F.sum("works_count"), F.lit(0)).cast("bigint").alias("role_works"))
+
+
+ROLE_WORKS_BY_COUNTRY_SQL = f"""
+WITH p AS (SELECT DISTINCT publisher_key, string_split(r.id, '.org/')[-1] AS institution_key, r.works_count
+           FROM (SELECT publisher_key, unnest(roles) AS r FROM ({CURRENT_PUBLISHER_ROWS_SQL})) WHERE r.role = 'institution'),
+i AS (SELECT institution_key, upper(trim(country_code)) AS country_code FROM ({CURRENT_INSTITUTION_ROWS_SQL}))
+SELECT publisher_key, i.country_code, count(DISTINCT p.institution_key) AS institutions,
+       CAST(coalesce(sum(p.works_count), 0) AS BIGINT) AS role_works
+FROM p JOIN i ON p.institution_key = i.institution_key GROUP BY publisher_key, i.country_code
+"""
+
+
 def approx_top_role_publishers(spark: SparkSession, base: str, share: float = 0.0075) -> DataFrame:
     """Publishers named by at least ``share`` of all institution publisher roles.
 

@@ -143,6 +143,39 @@ def test_family_components(spark, data_root, folder):
     assert got == want
 
 
+def _union_find(nodes, edges):
+    root = {n: n for n in nodes}
+
+    def find(x):
+        while root[x] != x:
+            root[x] = root[root[x]]
+            x = root[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            root[max(ra, rb)] = min(ra, rb)
+    members = defaultdict(list)
+    for n in nodes:
+        members[find(n)].append(n)
+    return {n: (min(ms), len(ms)) for ms in members.values() for n in ms}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_publisher_family_components(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    cur = _current(pd.read_parquet(f"{base}/publisher_docs.parquet"), "publisher_key")
+    keys = set(cur.publisher_key)
+    edges = [(k, _sk(p)) for k, p in zip(cur.publisher_key, cur.parent_publisher) if p is not None]
+    nodes = keys | {b for _, b in edges}
+    want = {n: (c, size, n in keys) for n, (c, size) in _union_find(nodes, edges).items()}
+    got = {r.publisher_key: (r.family_key, r.family_size, r.has_document)
+           for r in hi.publisher_family_components(spark, base).collect()}
+    assert got == want
+    assert any(size > 1 for _, size, _ in want.values())
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_remap_merged_publisher_roles(spark, data_root, folder):
     base = f"{data_root}/{folder}"
