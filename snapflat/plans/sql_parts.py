@@ -1,20 +1,27 @@
 """SQL fragments shared by the DuckDB statements that state what the jobs return."""
 
-# Current version of each institution (newest updated_date, then ingested_at, then id).
+# Current version of each institution (newest updated_date, then ingested_at, then id). Rows still tied
+# after id may return either one; the remaining fields break such ties the same way the Spark job does.
 CURRENT_INSTITUTION_ROWS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, string_split(id, '.org/')[-1] AS institution_key,
          row_number() OVER (PARTITION BY string_split(id, '.org/')[-1]
-                            ORDER BY updated_date DESC, ingested_at DESC, id DESC) AS rn
+                            ORDER BY updated_date DESC, ingested_at DESC, id DESC,
+                                     display_name DESC NULLS LAST, type DESC NULLS LAST,
+                                     country_code DESC NULLS LAST, country_id DESC NULLS LAST,
+                                     cited_by_count DESC NULLS LAST, works_count DESC NULLS LAST) AS rn
   FROM institution_docs WHERE id IS NOT NULL) WHERE rn = 1
 """
 
-# Current version of each publisher, with the short key of its parent.
+# Current version of each publisher, with the short key of its parent (ties broken as for institutions).
 CURRENT_PUBLISHER_ROWS_SQL = """
 SELECT * EXCLUDE (rn), string_split(parent_publisher, '.org/')[-1] AS parent_key FROM (
   SELECT *, string_split(id, '.org/')[-1] AS publisher_key,
          row_number() OVER (PARTITION BY string_split(id, '.org/')[-1]
-                            ORDER BY updated_date DESC, ingested_at DESC, id DESC) AS rn
+                            ORDER BY updated_date DESC, ingested_at DESC, id DESC,
+                                     display_name DESC NULLS LAST, parent_publisher DESC NULLS LAST,
+                                     hierarchy_level DESC NULLS LAST, cited_by_count DESC NULLS LAST,
+                                     works_count DESC NULLS LAST) AS rn
   FROM publisher_docs WHERE id IS NOT NULL) WHERE rn = 1
 """
 
