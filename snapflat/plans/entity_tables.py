@@ -10,6 +10,7 @@ from snapflat.operators import entities
 from snapflat.operators.versions import current_institutions as _current_institutions
 from snapflat.operators.versions import current_publishers as _current_publishers
 from snapflat.plans.common import institution_docs, publisher_docs
+from snapflat.plans.sql_parts import CURRENT_INSTITUTION_ROWS_SQL, CURRENT_PUBLISHER_ROWS_SQL
 
 INST_T1_COLUMNS = ["id"] + entities.INSTITUTION_COLUMNS
 
@@ -117,15 +118,10 @@ def current_institutions(spark: SparkSession, base: str) -> DataFrame:
     return _current_institutions(institution_docs(spark, base, cols))
 
 
-CURRENT_INSTITUTIONS_SQL = """
+CURRENT_INSTITUTIONS_SQL = f"""
 SELECT institution_key, id, display_name, type, country_code, country_id, cited_by_count, works_count,
        updated_date, ingested_at
-FROM (
-  SELECT *, string_split(id, '.org/')[-1] AS institution_key,
-         row_number() OVER (PARTITION BY string_split(id, '.org/')[-1]
-                            ORDER BY updated_date DESC, ingested_at DESC, id DESC) AS rn
-  FROM institution_docs WHERE id IS NOT NULL)
-WHERE rn = 1
+FROM ({CURRENT_INSTITUTION_ROWS_SQL})
 """
 
 
@@ -136,15 +132,9 @@ def current_publishers(spark: SparkSession, base: str) -> DataFrame:
     return _current_publishers(publisher_docs(spark, base, cols))
 
 
-CURRENT_PUBLISHERS_SQL = """
-SELECT publisher_key, id, display_name, string_split(parent_publisher, '.org/')[-1] AS parent_key,
-       hierarchy_level, cited_by_count, works_count, updated_date
-FROM (
-  SELECT *, string_split(id, '.org/')[-1] AS publisher_key,
-         row_number() OVER (PARTITION BY string_split(id, '.org/')[-1]
-                            ORDER BY updated_date DESC, ingested_at DESC, id DESC) AS rn
-  FROM publisher_docs WHERE id IS NOT NULL)
-WHERE rn = 1
+CURRENT_PUBLISHERS_SQL = f"""
+SELECT publisher_key, id, display_name, parent_key, hierarchy_level, cited_by_count, works_count, updated_date
+FROM ({CURRENT_PUBLISHER_ROWS_SQL})
 """
 
 
