@@ -12,12 +12,13 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapflat.llm.scan import Chunk, chunks
 
 OCCURRENCES = "doc_id long, place int, key long"
 
-#: Given a chunk and, per text, the (place, key) pairs that go, the columns to return for each text.
+#: Given a chunk and, per text, the (place, key) pairs that go, per text what is left of it and counts.
 Cut = Callable[[Chunk, list[set[tuple[int, int]]]], list[pa.Array]]
 
 
@@ -37,16 +38,28 @@ def later_occurrences(pieces: DataFrame) -> DataFrame:
     return later.groupBy("doc_id").agg(F.collect_list(F.struct("place", "key")).alias("gone"))
 
 
-def cut(docs: DataFrame, later: DataFrame, remove: Cut, columns: str) -> DataFrame:
-    """Apply ``remove`` to every document with its own list from :func:`later_occurrences`."""
-    names = [c.strip().split()[0] for c in columns.split(",")]
+def cut(docs: DataFrame, later: DataFrame, remove: Cut, counts: list[str]) -> DataFrame:
+    """Apply ``remove`` to every document with its own list from :func:`later_occurrences`.
+
+    Returns the columns of ``docs`` with the text that is left, and the ``counts`` that
+    ``remove`` gives after the texts, in a struct column ``removal`` (which replaces one of that name).
+    """
+    columns = [c for c in docs.columns if c != "removal"]
+    rest = F.struct(*[F.col(f"`{c}`") for c in columns if c != "text"]).alias("rest")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), rest, F.col("text").cast("string").alias("text"))
+    rows = rows.join(later, "doc_id", "left").select("rest", "text", "gone")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"]):
                 size = chunk.last - chunk.first
                 gone = [{(g["place"], g["key"]) for g in x or ()} for x in batch["gone"].slice(chunk.first, size).to_pylist()]
+                texts, *found = remove(chunk, gone)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(chunk.first, size), *remove(chunk, gone)], ["doc_id", *names])
+                    [batch["rest"].slice(chunk.first, size), texts, pa.StructArray.from_arrays(found, counts)],
+                    ["rest", "text", "removal"])
 
-    return docs.join(later, "doc_id", "left").select("doc_id", "text", "gone").mapInArrow(run, f"doc_id long, {columns}")
+    removal = T.StructType([T.StructField(c, T.LongType()) for c in counts])
+    schema = T.StructType([*rows.schema.fields[:2], T.StructField("removal", removal)])
+    return rows.mapInArrow(run, schema).select(
+        *[F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in columns], "removal")

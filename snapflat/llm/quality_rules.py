@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapflat.llm.passages import documents
 from snapflat.sources.tables import read_table
@@ -126,19 +127,18 @@ def fit(ratios: np.ndarray, good: np.ndarray) -> tuple[IsolationForest, float] |
     return forest, float(cuts[caught.argmax()])
 
 
-def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """The statistics of every text and whether it is kept.
 
-    ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and ``quality`` (1 good, 0 poor);
-    other columns are ignored.  Returns per row ``doc_id``, the columns of :data:`COUNTS`, ``base_failed``
-    (fewer than 50 words, or over half of them in repeated three-word windows), ``kept`` and ``normality``
-    (null without a forest).  A null text has no words.  Rows without a label, equal rows and rows
-    without ``doc_id`` are judged like any other.
+    ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and ``quality`` (1 good, 0 poor).
+    Returns the columns ``carry`` of ``docs`` (default: all) and a struct ``verdict``, which replaces a column of
+    that name: the :data:`COUNTS`, ``base_failed`` (fewer than 50 words, or over half of them in repeated
+    three-word windows), ``kept`` and ``normality`` (null without a forest).  A null text has no words.  Rows
+    without a label, equal rows and rows without ``doc_id`` are judged like any other.
     """
-    docs = documents(docs)
     chosen = labels.where("quality is not null and doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(LABELLED_ROWS)
-    labelled = docs.join(F.broadcast(chosen), "doc_id").select("text", "quality")
+    labelled = documents(docs).join(F.broadcast(chosen), "doc_id").select("text", "quality")
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,20 +154,24 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in batches:
             if not len(batch):
                 continue
-            found = [statistics(t.as_py()) for t in batch["text"]]
+            found = [statistics(t.as_py()) for t in batch["judged text"]]
             counts = np.array([c for c, _ in found], np.int64)
             failed = (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > REPEAT_PERCENT * counts[:, 0])
             score = model[0].normality(np.array([r for _, r in found])) if model else None
             kept = ~failed & (score > model[1]) if model else ~failed
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *map(pa.array, counts.T), pa.array(failed), pa.array(kept),
-                 pa.array(score) if model else pa.nulls(len(batch), pa.float64())],
-                ["doc_id", *COUNTS, "base_failed", "kept", "normality"])
+            verdict = pa.StructArray.from_arrays(
+                [*map(pa.array, counts.T), pa.array(failed), pa.array(kept),
+                 pa.array(score) if model else pa.nulls(len(batch), pa.float64())], [*COUNTS, "base_failed", "kept", "normality"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], verdict], [*batch.schema.names[1:], "verdict"])
 
-    return docs.mapInArrow(judged, f"doc_id long, {', '.join(f'{c} long' for c in COUNTS)}, "
-                                   "base_failed boolean, kept boolean, normality double")
+    carry = [c for c in carry or docs.columns if c != "verdict"]
+    rows = docs.select(F.col("text").cast("string").alias("judged text"), *[F.col(f"`{c}`") for c in carry])
+    verdict = T.StructType([*[T.StructField(c, T.LongType()) for c in COUNTS], T.StructField("base_failed", T.BooleanType()),
+                            T.StructField("kept", T.BooleanType()), T.StructField("normality", T.DoubleType())])
+    return rows.mapInArrow(judged, T.StructType([*rows.schema.fields[1:], T.StructField("verdict", verdict)]))
 
 
 def judged_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its rule statistics and verdict."""
-    return judge(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+    judged = judge(read_table(spark, base, "documents"), read_table(spark, base, "labels"), ["doc_id"])
+    return judged.select("doc_id", "verdict.*")

@@ -83,24 +83,24 @@ def _remove(chunk: Chunk, gone: list[set[tuple[int, int]]]) -> list[pa.Array]:
             edges = np.append(starts[lo:hi], chunk.ends[i]) - chunk.starts[i]
             data = data[np.repeat(np.append(True, ~out), np.diff(np.append(0, edges)))]
         texts.append(data.tobytes().decode())
-    return [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())]
+    return [pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())]
 
 
 def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """Remove sentences covered by a repeat of three consecutive sentences.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns per
-    row ``doc_id``, ``n_sentences``, ``n_removed`` and the remaining ``text``.  The
+    ``docs`` needs ``doc_id`` and ``text``; its other columns stay.  Returns ``docs`` with
+    the remaining text and a struct ``removal`` of ``n_sentences`` and ``n_removed``.  The
     occurrence in the least ``doc_id``, there the earliest, stays.  A null text
-    counts as empty; a row without ``doc_id`` is returned unchanged; equal rows
+    becomes empty; a row without ``doc_id`` is returned unchanged; equal rows
     are one document.
     """
-    docs = documents(docs)
-    runs = docs.where("doc_id is not null").mapInArrow(_occurrences, OCCURRENCES)
+    runs = documents(docs).where("doc_id is not null").mapInArrow(_occurrences, OCCURRENCES)
     later = later_occurrences(runs.withColumnRenamed("key", "group").selectExpr("doc_id", "place", "group", "group as key"))
-    return cut(docs, later, _remove, "n_sentences long, n_removed long, text string")
+    return cut(docs, later, _remove, ["n_sentences", "n_removed"])
 
 
 def documents_without_repeated_spans(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the passages that an earlier document already holds."""
-    return remove_repeated_spans(read_table(spark, base, "documents"))
+    cleaned = remove_repeated_spans(read_table(spark, base, "documents", ["doc_id", "text"]))
+    return cleaned.select("doc_id", "removal.n_sentences", "removal.n_removed", "text")
