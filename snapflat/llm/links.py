@@ -8,17 +8,30 @@ task holds a whole group and each pair of rows meets in exactly one cell.
 
 from __future__ import annotations
 
+import gc
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflat.operators.graph import connected_components
 from snapflat.session import shared_dir
 
 
+def release(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so only once the driver's JVM has collected their plans, which a mostly idle
+    driver may not do before the disks of the executors are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, so that lost executors cost no long recomputation."""
     shared_dir(df.sparkSession)
+    release(df.sparkSession)
     return df.checkpoint()
 
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapflat.llm.links import saved
+from snapflat.llm.links import release, saved
 from snapflat.llm.passages import documents
 from snapflat.llm.scan import U64, Chunk, SpanHash, chunks, mix
 from snapflat.sources.tables import read_table
@@ -181,17 +181,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
-def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
-    """Remove each byte covered by a 200-byte string that also starts anywhere else.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Strings are judged on the UTF-8 bytes of the
-    input; they may overlap and never cross documents.  Returns per row ``doc_id``, ``n_bytes``, ``n_removed``,
-    ``n_spans`` (maximal removed runs), ``kept_sha256`` and ``kept``, the remaining bytes joined (a cut can fall within a
-    character).  A null text is empty.  Equal rows repeat each other and lose all; a row without ``doc_id`` is
-    returned whole and nothing is compared with it.
-    """
-    docs = documents(docs)
-    named = docs.where("doc_id is not null")
+def repeated_substrings(named: DataFrame) -> DataFrame:
+    """Per ``doc_id``, the places of anchors with the number of repeated bytes before and from each."""
     rows = named.mapInArrow(_anchor_rows, "doc_id long, at int, gram long, around long")
     again = rows.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     rows = saved(rows.join(again, "gram"))
@@ -206,8 +197,22 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
         _contexts, "gram long, part int, parts int, doc_id long, at int, before int, context binary")
     partial = texts.repartition("gram", "part").sortWithinPartitions("gram", "part").mapInArrow(
         _finish_classes, "doc_id long, at int, gram long, before int, after int")
-    repeated = saved(whole.unionByName(partial).groupBy("doc_id").agg(
+    return saved(whole.unionByName(partial).groupBy("doc_id").agg(
         F.collect_list(F.struct("at", "gram", "before", "after")).alias("repeated")))
+
+
+def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
+    """Remove each byte covered by a 200-byte string that also starts anywhere else.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Strings are judged on the UTF-8 bytes of the
+    input; they may overlap and never cross documents.  Returns per row ``doc_id``, ``n_bytes``, ``n_removed``,
+    ``n_spans`` (maximal removed runs), ``kept_sha256`` and ``kept``, the remaining bytes joined (a cut can fall within a
+    character).  A null text is empty.  Equal rows repeat each other and lose all; a row without ``doc_id`` is
+    returned whole and nothing is compared with it.
+    """
+    docs = documents(docs)
+    repeated = repeated_substrings(docs.where("doc_id is not null"))
+    release(docs.sparkSession)
     return docs.join(repeated, "doc_id", "left").select("doc_id", "text", "repeated").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
