@@ -139,30 +139,32 @@ def fit_rates(cells: DataFrame, targets: Mapping[str, float]) -> tuple[list[floa
     return v.tolist(), 1 / common[0] if common and common[0] else 1.0
 
 
-def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
-    """``docs`` with a struct column ``mix`` of ``n_tokens`` (words), ``memberships``, ``rate`` and ``copies``.
+def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS,
+        carry: list[str] | None = None) -> DataFrame:
+    """The columns ``carry`` of ``docs`` (default: all) with a struct column ``mix`` of ``n_tokens`` (words), ``memberships``, ``rate`` and ``copies``.
 
-    ``docs`` needs ``doc_id`` and ``text``; its other columns stay, but for one named ``mix``.  ``labels`` needs
-    ``doc_id``, ``quality`` and ``toxic``.  ``targets`` are relative weights of the domains.  ``copies`` is the
+    ``docs`` needs ``doc_id`` and ``text``; a column named ``mix`` is replaced.  ``labels`` needs ``doc_id``, ``quality`` and ``toxic``.  ``targets`` are relative weights of the domains.  ``copies`` is the
     whole number of times to take the document: the rate, rounded up or down by a hash so that its mean holds.
     A null text has no tokens; without labels every document has the same memberships; equal rows get equal rates.
     """
     model = DomainClassifier(docs, labels)
-    text = F.col("text").cast("string")
-    cells = docs.select(model.features(text).alias("f")).groupBy("f.bins").agg(F.sum("f.n_tokens").alias("tokens"))
-    v, scale = fit_rates(saved(cells.select("tokens", model.memberships(F.col("bins")).alias("memberships"))), targets)
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / (1 << 20)
+    carried = [F.col(f"`{c}`") for c in carry or docs.columns if c != "mix"]
+    # Reading the texts for their features costs most, so it is done once.
+    measured = saved(docs.select(*carried, F.struct(model.features(F.col("text").cast("string")).alias("f"), chance.alias("chance")).alias("mix")))
+    cells = measured.groupBy("mix.f.bins").agg(F.sum("mix.f.n_tokens").alias("tokens"))
+    v, scale = fit_rates(saved(cells.select("tokens", model.memberships(F.col("bins")).alias("memberships"))), targets)
 
     def decided(f: Column) -> Column:
         return _once(model.memberships(f["bins"]), lambda p: _once(_rate(p, v) * scale, lambda rate: F.struct(
             f["n_tokens"].alias("n_tokens"), p.alias("memberships"), rate.alias("rate"),
-            F.floor(rate + chance).cast("int").alias("copies"))))
+            F.floor(rate + F.col("mix.chance")).cast("int").alias("copies"))))
 
-    return docs.withColumn("mix", _once(model.features(text), decided))
+    return measured.withColumn("mix", _once(F.col("mix.f"), decided))
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document's domain probabilities, sampling rate and number of copies."""
-    mixed = mix(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+    mixed = mix(read_table(spark, base, "documents"), read_table(spark, base, "labels"), carry=["doc_id"])
     return mixed.select("doc_id", "mix.n_tokens", *[F.col("mix.memberships")[k].alias(f"p_{d}") for k, d in enumerate(DOMAINS)],
                         "mix.rate", "mix.copies")

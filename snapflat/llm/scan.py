@@ -95,10 +95,13 @@ class SpanHash:
         return mix((self._sums[width:] - self._sums[:n]) * self._down[:n])
 
 
-def words(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text (relative to the chunk) of every word: a run of bytes other than space and 0x09-0x0D."""
+def words(chunk: Chunk, data: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text (relative to the chunk) of every word: a run of bytes other than space and 0x09-0x0D.
+
+    ``data`` may replace the chunk's bytes one for one.
+    """
     inside = np.zeros(len(chunk.data) + 2, bool)
-    inside[1:-1] = ~_SPACE[chunk.data]
+    inside[1:-1] = ~_SPACE[chunk.data if data is None else data]
     opens = inside[1:-1] & ~inside[:-2]
     closes = inside[1:-1] & ~inside[2:]
     filled = chunk.ends > chunk.starts
