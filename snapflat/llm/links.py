@@ -14,7 +14,6 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapflat.operators.graph import connected_components
 from snapflat.session import shared_dir
 
 
@@ -42,9 +41,27 @@ def bucket_links(rows: DataFrame) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (the least node reachable) of every node that has a link."""
-    edges = saved(edges)
-    return connected_components(edges.select(F.col("a").alias("node")), edges)
+    """``node`` and ``component`` (the least node reachable) of every node that has a link.
+
+    Each round gives a node the least label around it, then that label's own label.  Labels
+    only fall, so an unchanged sum means that all are final.
+    """
+    ends = F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("next")),
+                             F.struct(F.col("b").alias("node"), F.col("a").alias("next"))))
+    arcs = saved(edges.select(ends.alias("arc")).select("arc.*").distinct())
+    total = F.sum(F.col("component").cast("decimal(20,0)"))
+    labels = saved(arcs.groupBy("node").agg(F.least("node", F.min("next")).alias("component")))
+    before = labels.agg(total).first()[0]
+    while before is not None:
+        around = arcs.join(labels.select(F.col("node").alias("next"), "component"), "next").select("node", "component")
+        lower = around.unionByName(labels).groupBy("node").agg(F.min("component").alias("label"))
+        own = labels.select(F.col("node").alias("label"), F.col("component").alias("further"))
+        labels = saved(lower.join(own, "label").select("node", F.least("label", "further").alias("component")))
+        now = labels.agg(total).first()[0]
+        if now == before:
+            break
+        before = now
+    return labels
 
 
 def cells(groups: DataFrame, rows: int, weight: int) -> DataFrame:
