@@ -39,12 +39,14 @@ def build_session(app: str = "snapflat", master: str | None = None, conf: dict[s
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a local one only when none is set."""
+    """The session's checkpoint folder; a local run without one gets a new folder, a cluster an error."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local[") and sc.master != "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
             current = tempfile.mkdtemp(prefix="snapflat-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

@@ -6,7 +6,10 @@ import os
 
 import pytest
 
-from snapflat.plans import changes, country_stats, entity_tables, links, quality
+from pyspark.sql import functions as F
+
+from snapflat.operators.validation import field_paths
+from snapflat.plans import changes, country_stats, entity_tables, links, quality, snapshot_jobs
 
 
 def _plan(df) -> str:
@@ -66,3 +69,15 @@ def test_command_line_publish(tmp_path, spark):
     os.makedirs(tmp_path / "snap" / "publishers")
     main(["publish", "--source", str(tmp_path / "snap"), "--target", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out" / "roles")).count() == 1
+
+
+def test_field_paths_reach_any_depth(spark):
+    line = '{"a":' * 40 + "1" + "}" * 40
+    docs = spark.createDataFrame([(1, line)], "doc long, line string").select("doc", F.parse_json("line").alias("v"))
+    paths = {r["path"] for r in field_paths(docs).select("path").collect()}
+    assert paths == {".".join("a" * n) for n in range(1, 41)}
+
+
+def test_target_below_the_source_is_refused_in_any_spelling(spark, tmp_path):
+    with pytest.raises(ValueError, match="overlaps"):
+        snapshot_jobs.publish(spark, str(tmp_path), f"file:{tmp_path}/out")

@@ -31,6 +31,14 @@ def test_csv_round_trip_keeps_every_value(spark):
     assert [(r.table_name, r.row_count, r.rows_differing) for r in out] == [("institutions", len(ODD_TEXT), 0)]
 
 
+def test_csv_keeps_text_like_the_null_marker(spark):
+    # Made-up text: the null marker itself, with more backslashes, and a real null.
+    df = spark.createDataFrame([("\\N", 1), ("\\\\N", 2), (None, 3), ("N", 4), ("", 5)], "t string, n bigint")
+    path = _scratch(spark, "csv-marker")
+    exports.write_csv(df, path)
+    assert sorted(map(tuple, exports.read_csv(spark, path, df.schema).collect()), key=lambda r: r[1]) == list(map(tuple, df.collect()))
+
+
 def test_jdbc_round_trip_in_process(spark):
     df = _odd_table(spark)
     url = exports.IN_PROCESS_DB_URL.format(name=f"t{uuid.uuid4().hex[:8]}")
