@@ -34,10 +34,20 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with a ``summary`` that has one row for each (integer) ``key``.
+
+    The join runs on the inverted key.  On the key itself it would run in the tasks that
+    grouped the summary, where Spark can't split a key that very many rows share.
+    """
+    turned = summary.withColumn("turned", F.bitwise_not(key)).drop(key)
+    return rows.withColumn("turned", F.bitwise_not(key)).join(turned, "turned").drop("turned")
+
+
 def bucket_links(rows: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` from the least ``node`` of each ``key`` to the key's other nodes."""
     firsts = rows.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
-    return rows.join(firsts.select("key", "a"), "key").where("node > a").select("a", F.col("node").alias("b")).distinct()
+    return with_summary(rows, firsts.select("key", "a"), "key").where("node > a").select("a", F.col("node").alias("b")).distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:

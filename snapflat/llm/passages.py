@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapflat.llm.links import with_summary
 from snapflat.llm.scan import Chunk, chunks
 
 OCCURRENCES = "doc_id long, place int, key long"
@@ -34,7 +35,7 @@ def later_occurrences(pieces: DataFrame) -> DataFrame:
     """
     firsts = pieces.groupBy("group").agg(
         F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1").select("group", "first")
-    later = pieces.join(firsts, "group").where(F.struct("doc_id", "place") != F.col("first"))
+    later = with_summary(pieces, firsts, "group").where(F.struct("doc_id", "place") != F.col("first"))
     return later.groupBy("doc_id").agg(F.collect_list(F.struct("place", "key")).alias("gone"))
 
 
