@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapflat.functions.keys import short_key
 from snapflat.operators import entities
-from snapflat.operators.graph import connected_components, walk_to_root
+from snapflat.operators.graph import connected_components, network_weights, walk_to_root
 from snapflat.plans.common import current_institutions_with, current_publishers_with, institution_docs, publisher_docs
 from snapflat.sources.tables import read_table
 
@@ -26,15 +26,24 @@ def institution_hierarchy_roots(spark: SparkSession, base: str) -> DataFrame:
         F.col("start").alias("institution_key"), F.col("end").alias("root_key"), F.col("steps").alias("depth"), "in_loop")
 
 
-def institution_family_components(spark: SparkSession, base: str) -> DataFrame:
-    """Families of institutions: connected components of the association graph."""
+def _association_graph(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Current institutions and those they name as ``node``, and each association as ``a`` naming ``b``."""
     cur = current_institutions_with(spark, base, ["associated_institutions"])
     edges = cur.select(
         F.col("institution_key").alias("a"),
         F.explode(F.filter("associated_institutions", lambda e: e.getField("id").isNotNull())).alias("e"),
     ).select("a", short_key(F.col("e.id")).alias("b"))
-    nodes = cur.select(F.col("institution_key").alias("node")).unionByName(edges.select(F.col("b").alias("node")))
-    return _families(nodes, edges)
+    return cur.select(F.col("institution_key").alias("node")).unionByName(edges.select(F.col("b").alias("node"))), edges
+
+
+def institution_family_components(spark: SparkSession, base: str) -> DataFrame:
+    """Families of institutions: connected components of the association graph."""
+    return _families(*_association_graph(spark, base))
+
+
+def institution_network_rank(spark: SparkSession, base: str) -> DataFrame:
+    """Weight of every institution in the association network, where links from well-linked ones count for more."""
+    return network_weights(*_association_graph(spark, base)).withColumnRenamed("node", "node_key")
 
 
 def _families(nodes: DataFrame, edges: DataFrame) -> DataFrame:

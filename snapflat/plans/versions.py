@@ -16,6 +16,8 @@ from snapflat.session import fresh_dir
 
 _DOC_COLUMNS = ["id", "display_name", "type", "country_code", "country_id", "cited_by_count", "works_count",
                 "updated_date", "ingested_at"]
+# A version number is a running number, then eight digits for the date of the merged partition.
+_DAYS = 10**8
 _COMPARED = ["display_name", "type", "country_code", "cited_by_count", "works_count"]
 
 
@@ -53,23 +55,24 @@ def merge_partition(current: DataFrame, incoming_docs: DataFrame) -> DataFrame:
 def maintain_current_institutions(spark: SparkSession, docs: DataFrame, table_root: str, cut: dt.date) -> DataFrame:
     """Build the current table from rows up to ``cut``, then merge each later partition in date order.
 
-    Every merge commits a new table version; a partition whose version is
-    already committed is skipped, so a rerun after a stop resumes where it
-    left off.  Each snapshot partition holds institutions spread over the
-    whole key space, so a merge rewrites the table once; a key-bucketed
-    layout would touch every bucket anyway and only add a copy.  Returns the
-    final table.
+    Every merge commits a new table version, numbered by the order of merging and then by the
+    date.  So a partition that lands after later-dated ones is merged on top of them, and a rerun
+    after a stop skips the partitions that have a version.  Each snapshot partition holds
+    institutions spread over the whole key space, so a merge rewrites the table once.  Returns
+    the final table.
     """
     if not vt.has_version(spark, table_root, 0):
         vt.commit(current_institutions(docs.where(F.col("updated_date") <= F.lit(cut))), table_root, 0)
     later = [r[0] for r in docs.where(F.col("updated_date") > F.lit(cut)).select("updated_date").distinct()
              .orderBy("updated_date").collect()]
+    merged = vt.versions(spark, table_root)
     for date in later:
-        number = int(date.strftime("%Y%m%d"))
-        if vt.has_version(spark, table_root, number):
+        day = int(date.strftime("%Y%m%d"))
+        if any(number % _DAYS == day for number in merged):
             continue
         current = vt.read_latest(spark, table_root)
-        vt.commit(merge_partition(current, docs.where(F.col("updated_date") == F.lit(date))), table_root, number)
+        merged.append((merged[-1] // _DAYS + 1) * _DAYS + day)
+        vt.commit(merge_partition(current, docs.where(F.col("updated_date") == F.lit(date))), table_root, merged[-1])
     return vt.read_latest(spark, table_root)
 
 

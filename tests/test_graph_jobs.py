@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -200,3 +201,23 @@ def test_upsert_partition_equals_current(spark, data_root):
     merged = versions.upsert_institution_partition(spark, base)
     current = entity_tables.current_institutions(spark, base)
     assert merged.exceptAll(current).count() == 0 and current.exceptAll(merged).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS[:1])
+def test_network_rank_solves_the_weight_equations(spark, data_root, folder):
+    docs = _current(pd.read_parquet(f"{data_root}/{folder}/institution_docs.parquet"), "key")
+    named = {k: {_sk(e["id"]) for e in (() if a is None else a) if e is not None and e["id"] is not None}
+             for k, a in zip(docs.key, docs.associated_institutions, strict=True)}
+    nodes = sorted(set(named) | set().union(*named.values()))
+    place = {k: i for i, k in enumerate(nodes)}
+    links = np.zeros((len(nodes), len(nodes)))
+    for k, others in named.items():
+        for other in others - {k}:
+            links[place[other], place[k]] = 1
+    out = links.sum(axis=0)
+    spread = np.where(out > 0, links / np.maximum(out, 1), 1 / len(nodes))
+    want = np.linalg.solve(np.eye(len(nodes)) - 0.85 * spread, np.full(len(nodes), 0.15 / len(nodes)))
+    got = {r.node_key: r for r in hi.institution_network_rank(spark, f"{data_root}/{folder}").collect()}
+    assert sorted(got) == nodes
+    np.testing.assert_allclose([got[k].weight for k in nodes], want, rtol=1e-3)
+    assert [(got[k].links_in, got[k].links_out) for k in nodes] == list(zip(links.sum(axis=1), out, strict=True))
