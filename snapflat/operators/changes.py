@@ -47,14 +47,11 @@ def winning_events(changes: DataFrame) -> DataFrame:
     )
 
 
-def merge_winners(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Combine two winner tables (same columns) into the winner per key."""
-    cols = current.columns
-    both = current.unionByName(incoming)
-    best = F.max(F.struct("last_event_time", "last_change_id", *[c for c in cols if c not in
-                                                                ("institution_key", "last_event_time", "last_change_id")]))
-    merged = both.groupBy("institution_key").agg(best.alias("w"))
-    return merged.select("institution_key", *[F.col("w").getField(c).alias(c) for c in cols if c != "institution_key"]).select(*cols)
+def merge_winners(winners: DataFrame) -> DataFrame:
+    """The winner per key among the winners of several batches (same columns)."""
+    order = ["last_event_time", "last_change_id"]
+    best = F.max(F.struct(*order, *[c for c in winners.columns if c not in ("institution_key", *order)]))
+    return winners.groupBy("institution_key").agg(best.alias("w")).select("institution_key", "w.*")
 
 
 APPLIED_COLUMNS = ["institution_key", *CHANGE_VALUES, "last_event_time", "last_change_id"]

@@ -2,21 +2,20 @@
 
 Sources are file streams with a declared schema, so new files in the landing
 folder are picked up batch by batch and progress lives in the checkpoint
-folder.  Sinks are either Spark's exactly-once file sink or ``foreachBatch``
-merges into key-bucketed tables that rewrite only the buckets a batch
-touches; every merge is idempotent, so a batch replayed after a restart is
-applied once and nothing is lost.
+folder.  Sinks only grow: either Spark's exactly-once file sink, or one folder
+per batch that holds the batch reduced to a row per key.  A batch replayed after
+a restart replaces its own folder, and readers combine the batches.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapflat.functions.keys import short_key
-from snapflat.operators import bucketed as bt
-from snapflat.operators.changes import APPLIED_COLUMNS, applied_state, merge_winners, valid_op, winning_events
+from snapflat.operators.changes import applied_state, merge_winners, valid_op, winning_events
 
 CHANGE_SCHEMA = T.StructType([
     T.StructField("change_id", T.LongType()),
@@ -49,103 +48,88 @@ def _run(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
+def _write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id:012d}")
+
+
+def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Rows of all batches under ``root``; none before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(root)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+_WINNERS = ("institution_key string, display_name string, cited_by_count long, works_count long, country_code string, "
+            "op string, last_event_time timestamp, last_change_id long")
+
+
 def apply_changes(spark: SparkSession, source: str, state_root: str, quarantine_root: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None, glob: str | None = None, buckets: int = 64) -> None:
+                  max_files_per_trigger: int | None = None, glob: str | None = None) -> None:
     """Process every change file available now: upsert or delete each institution by its winning event.
 
-    The state table keeps the winning event of every key, deletes included, so
-    an older event that arrives late cannot resurrect a deleted institution.
-    Each batch merges into a key-bucketed table, rewriting only the buckets
-    its institutions fall in; the winner merge is idempotent, so a batch
-    replayed after a restart changes nothing.  Events with an unknown or null
-    op go to the quarantine table, one folder per batch.
+    Each batch adds the winning event of every key in it, deletes included, so an
+    older event that arrives late cannot resurrect a deleted institution.
+    Events with an unknown or null op go to the quarantine table.
     """
     stream = change_stream(spark, source, max_files_per_trigger, glob)
-    sess = spark
-
-    def combine(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-        return incoming if current is None else merge_winners(current, incoming)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.where(~valid_op()).write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/batch={batch_id:012d}")
-        bt.merge_into(sess, state_root, winning_events(batch), "institution_key", combine, buckets)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            _write_batch(batch.where(~valid_op()), quarantine_root, batch_id)
+            _write_batch(winning_events(batch), state_root, batch_id)
+        finally:
+            batch.unpersist()
 
-    _run(stream.writeStream.foreachBatch(merge), checkpoint)
+    _run(stream.writeStream.foreachBatch(add), checkpoint)
 
 
 def current_state(spark: SparkSession, state_root: str) -> DataFrame:
-    """Institutions whose winning change is an upsert."""
-    state = bt.read(spark, state_root)
-    if state is None:
-        return spark.createDataFrame([], T.StructType([f for f in _APPLIED_SCHEMA.fields]))
-    return applied_state(state)
-
-
-_APPLIED_SCHEMA = T.StructType([
-    T.StructField("institution_key", T.StringType()),
-    T.StructField("display_name", T.StringType()),
-    T.StructField("cited_by_count", T.LongType()),
-    T.StructField("works_count", T.LongType()),
-    T.StructField("country_code", T.StringType()),
-    T.StructField("last_event_time", T.TimestampType()),
-    T.StructField("last_change_id", T.LongType()),
-])
-assert [f.name for f in _APPLIED_SCHEMA.fields] == APPLIED_COLUMNS
+    """Institutions whose winning change over all batches is an upsert."""
+    return applied_state(merge_winners(_read_batches(spark, state_root, _WINNERS)))
 
 
 EVENT_COLUMNS = ["change_id", "institution_id", "op", "event_time", "arrival_time"]
 
 
 def dedupe_changes(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None, glob: str | None = None, buckets: int = 64) -> None:
-    """Keep one row per change id with its delivery count.
-
-    The table holds one row per change id and batch (deliveries seen in that
-    batch); a batch replaces its own rows in the buckets it touches, so a
-    replayed batch is counted once.  Reading sums the batches.
-    """
+                   max_files_per_trigger: int | None = None, glob: str | None = None) -> None:
+    """Add one row per change id of each batch, with the deliveries seen in that batch."""
     stream = change_stream(spark, source, max_files_per_trigger, glob)
-    sess = spark
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.groupBy("change_id").agg(
-            *[F.max(c).alias(c) for c in EVENT_COLUMNS[1:]], F.count(F.lit(1)).alias("deliveries")).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint"))
 
-        def combine(current: DataFrame | None, rows: DataFrame) -> DataFrame:
-            if current is None:
-                return rows
-            return current.where(F.col("batch_id") != batch_id).unionByName(rows)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.groupBy("change_id").agg(
+            *[F.max(c).alias(c) for c in EVENT_COLUMNS[1:]], F.count(F.lit(1)).alias("deliveries")), table_root, batch_id)
 
-        bt.merge_into(sess, table_root, incoming, "change_id", combine, buckets)
-
-    _run(stream.writeStream.foreachBatch(merge), checkpoint)
+    _run(stream.writeStream.foreachBatch(add), checkpoint)
 
 
 def deduped_events(spark: SparkSession, table_root: str) -> DataFrame:
     """One row per change id: the event's fields and its deliveries over all batches."""
-    rows = bt.read(spark, table_root)
+    rows = _read_batches(spark, table_root, "change_id long, institution_id string, op string, event_time timestamp, "
+                                            "arrival_time timestamp, deliveries long")
     return rows.groupBy("change_id").agg(*[F.max(c).alias(c) for c in EVENT_COLUMNS[1:]],
                                          F.sum("deliveries").cast("bigint").alias("deliveries"))
 
 
 def hourly_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
                   max_files_per_trigger: int | None = None, glob: str | None = None) -> None:
-    """Distinct events per hour of event time, however late they arrive.
+    """Add every delivered event to an exactly-once file sink with its hour, however late it arrives.
 
-    ``dropDuplicates`` keeps the seen change ids in the state store, and each
-    new event is appended once to an exactly-once file sink, partitioned by
-    hour; the hourly counts are an aggregation over that sink.
+    The stream keeps no state: :func:`hourly_report` counts each event once.
     """
-    stream = change_stream(spark, source, max_files_per_trigger, glob)
-    events = stream.dropDuplicates(["change_id"]).select(
+    events = change_stream(spark, source, max_files_per_trigger, glob).select(
         "change_id", "op", "event_time", short_key("institution_id").alias("institution_key"),
         F.window("event_time", "1 hour").start.alias("window_start"))
     _run(events.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
 
 
 def hourly_report(spark: SparkSession, sink: str) -> DataFrame:
-    ev = spark.read.parquet(sink)
+    """Distinct events, upserts, deletes and institutions per hour of event time."""
+    ev = spark.read.parquet(sink).dropDuplicates(["change_id"])
     return ev.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("op") == "upsert", 1)).alias("upserts"),
