@@ -5,8 +5,9 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from snapflat.plans import classify, country_stats as cs, links
+from snapflat.plans import classify, country_stats as cs, links, resolution
 
 FOLDERS = ["odd", "sf0.01"]
 # The odd copy holds rows tied on the version order that differ elsewhere; either may be current,
@@ -124,8 +125,6 @@ def test_type_classifier_held_out_accuracy(spark, data_root):
 
 
 def test_entity_resolution_clusters_are_consistent(spark, data_root):
-    from snapflat.plans import resolution
-
     base = f"{data_root}/sf0.01"
     rows = resolution.institution_entity_resolution(spark, base).collect()
     cluster = {r.institution_key: r.cluster_key for r in rows}
@@ -145,3 +144,16 @@ def test_entity_resolution_clusters_are_consistent(spark, data_root):
         if ror is not None:
             by_ror[ror.strip().lower()].add(cluster[k])
     assert all(len(c) == 1 for c in by_ror.values())
+
+
+def test_merge_chain_through_an_id_without_document_joins_its_ends(spark, data_root, tmp_path):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/institution_docs.parquet").limit(1)
+    # Made-up institutions that share nothing but the merge records.
+    blank = {c: F.lit(None).cast(docs.schema[c].dataType) for c in ("ror", "display_name_acronyms", "display_name_alternatives")}
+    named = [docs.withColumns(blank | {"id": F.lit(f"https://example.org/{key}"), "display_name": F.lit(name)})
+             for key, name in (("I8", "North Harbour"), ("I9", "Glass Valley"), ("I7", "Old Mill"))]
+    named[0].unionByName(named[1]).unionByName(named[2]).write.parquet(f"{tmp_path}/institution_docs.parquet")
+    spark.createDataFrame([("institutions", "I9", "I1"), ("institutions", "I1", "I8")], "entity string, id string, merge_into_id string") \
+        .write.parquet(f"{tmp_path}/merged_ids.parquet")
+    rows = resolution.institution_entity_resolution(spark, str(tmp_path)).collect()
+    assert {tuple(r) for r in rows} == {("I7", "I7", 1), ("I8", "I8", 2), ("I9", "I8", 2)}
