@@ -27,6 +27,15 @@ _OPERATOR = re.compile(r":=|=>|[:=]")
 _NAME = re.compile(r"""([A-Za-z_][\w.-]{0,99})["'\])]{0,2}[\x20\t]*\Z""", re.A)
 _VALUE = re.compile(r"""[\x20\t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;(){}\[\]]+))""")
 _REFERENCE = re.compile(r"[$]?\{?([A-Za-z_][\w.]*)\}?", re.A)
+#: A type between a name and its value.  Names of types are capitalised but for the built-in ones.
+_TYPE = r"""[&*]{0,2}(?:'\w+[\x20\t]+)?(?:mut[\x20\t]+)?(?:[A-Za-z_]\w*+(?:\.|::)){0,4}
+    (?:(?:str|string|bytes?|char|int|float|bool|any|object|unknown|undefined|null|list|dict|tuple|set|type)\b|[A-Z][A-Z0-9_]*+[a-z]\w*+|None\b)
+    (?:\[[^\]\n=]{0,80}\]{1,3}|<[^>\n=]{0,80}>{1,3}){0,3}[?!]?"""
+_TYPED = re.compile(rf"""[\x20\t]*({_TYPE}(?:[\x20\t]*\|[\x20\t]*{_TYPE}){{0,5}})
+    (?:[\x20\t]+=(?=[\x20\t]+\S)|[\x20\t]*=(?=[\x20\t]*["']))""", re.A | re.X)
+#: The same without a colon, as in Go.
+_TYPE_BEHIND = re.compile(r"""(?:\bvar[\x20\t]+(\w+)[\x20\t]+[*\[\]]{0,4}[A-Za-z_][\w.]*
+    |\b(?!(?:var|let|const|static|final|auto)\b)(\w+)[\x20\t]+[*\[\]]{0,4}(?:string|byte|rune))[\x20\t]*\Z""", re.A | re.X)
 _PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _PLACEHOLDER = re.compile(r"(?i)x{4,}|change.?me|example|placeholder|your[_-]|dummy|<.*>|\$\{.*\}|\*{3,}")
 
@@ -52,18 +61,31 @@ def named_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals that are assigned, directly or through other names, to a sensitive name."""
     literals: dict[str, tuple[int, int]] = {}
     found = set()
+    done = 0
     for operator in _OPERATOR.finditer(text):
-        name = _NAME.search(text, max(0, operator.start() - 104), operator.start())
-        value = _VALUE.match(text, operator.end())
-        if not name or not value:
+        if operator.start() < done:
+            continue
+        before = max(0, operator.start() - 104), operator.start()
+        name = _NAME.search(text, *before)
+        if not name:
+            continue
+        own, end, kind = name[1], operator.end(), ""
+        if operator[0] == ":" and (typed := _TYPED.match(text, end)):
+            end = done = typed.end()
+            kind = typed[1]
+        elif operator[0] == "=" and (typed := _TYPE_BEHIND.search(text, *before)):
+            own = typed[1] or typed[2]
+        value = _VALUE.match(text, end)
+        if not value:
             continue
         span = value.span(value.lastindex)
         reference = _REFERENCE.fullmatch(text, *span) if value.lastindex == 3 else None
         if reference:
             span = literals.get(reference[1], span if any(c.isdigit() for c in reference[1]) else None)
         if span:
-            literals[name[1]] = span
-            if _score(name[1], text[slice(*span)]) >= LEAST_SCORE:
+            literals[own] = span
+            # A type such as SecretStr tells as much as a name.
+            if _score(f"{own} {kind}", text[slice(*span)]) >= LEAST_SCORE:
                 found.add(span)
     return sorted(found)
 
