@@ -31,8 +31,8 @@ LEAST_DOCUMENTS = 5
 LEAST_WEIGHT = 3.0
 BINS = 4
 ROUNDS = 50
-#: Weight of the squared distance of the rates from 1, which keeps them bounded when the targets can't be met.
-HOLD = 0.01
+#: Damps the steps of the fit, which has no effect on where it ends.
+DAMPING = 1e-4
 TOLERANCE = 1e-4
 
 
@@ -118,25 +118,36 @@ def fit_rates(cells: DataFrame, targets: Mapping[str, float]) -> tuple[list[floa
     """Weights ``v`` and a ``scale``: rates ``max(0, 1 - p.v) * scale`` bring domains to their share of all tokens.
 
     ``cells`` holds ``memberships`` and the ``tokens`` that have them.  Each round sums the expected tokens per
-    domain over the cluster, and moves every rate against the gradient of the squared misses (and of its
-    distance from 1), with a step by the curvature among rates above zero.  The scale gives the most common kind of document a rate of 1.
+    domain over the cluster, and moves the weights by the misses and the curvature among rates above zero; a step
+    that leads uphill is halved.  Of all rates that meet the targets these are the closest to 1, and where none do,
+    they come as near as they can.  The scale gives the most common kind of document a rate of 1.
     """
     p, k = F.col("memberships"), range(len(DOMAINS))
-    v = np.zeros(len(DOMAINS))
+    v = best = step = np.zeros(len(DOMAINS))
+    least = np.inf
     shares = np.array([targets.get(d, 0.0) for d in DOMAINS])
     for _ in range(ROUNDS):
         rate = _rate(p, v.tolist())
         sums = cells.agg(*[F.sum(F.col("tokens") * p[i]) for i in k], *[F.sum(F.col("tokens") * rate * p[i]) for i in k],
-                         *[F.sum(F.when(rate > 0, F.col("tokens") * p[i] * p[j])) for i in k for j in k]).first()
-        start, now, curve = np.split(np.array([x or 0.0 for x in sums]), [len(DOMAINS), 2 * len(DOMAINS)])
-        misses = now - shares / (shares.sum() or 1) * start.sum()
-        hold = HOLD * start.sum()
-        step = misses - hold * v
-        if not shares.any() or np.abs(step).max() <= TOLERANCE * start.sum():
+                         *[F.sum(F.when(rate > 0, F.col("tokens") * p[i] * p[j])) for i in k for j in k],
+                         F.sum(F.col("tokens") * rate * rate)).first()
+        start, now, curve, (squares,) = np.split(np.array([x or 0.0 for x in sums]), np.cumsum([len(DOMAINS)] * 2 + [len(DOMAINS) ** 2]))
+        total = start.sum()
+        wanted = shares / (shares.sum() or 1) * total
+        # The weights that meet the targets are where this is least.
+        height = squares / 2 + v @ wanted
+        if height > least + 1e-12 * total:
+            step = step / 2
+            v = best + step
+            continue
+        best, least = v, height
+        misses = now - wanted
+        if not shares.any() or np.abs(misses).max() <= TOLERANCE * total:
             break
-        v += np.linalg.solve(curve.reshape(len(DOMAINS), -1) + hold * np.eye(len(DOMAINS)), step)
-    common = cells.orderBy(F.desc("tokens"), "memberships").select(_rate(p, v.tolist())).first()
-    return v.tolist(), 1 / common[0] if common and common[0] else 1.0
+        step = np.linalg.solve(curve.reshape(len(DOMAINS), -1) + DAMPING * total * np.eye(len(DOMAINS)), misses)
+        v = best + step
+    common = cells.orderBy(F.desc("tokens"), "memberships").select(_rate(p, best.tolist())).first()
+    return best.tolist(), 1 / common[0] if common and common[0] else 1.0
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS,
