@@ -18,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapflat.llm.links import bucket_links, cells, components, least_linked, saved
+from snapflat.llm.links import bucket_links, cells, components, least_linked, saved, with_summary
 from snapflat.llm.scan import U64, Chunk, SpanHash, chunks, mix, words
 from snapflat.sources.tables import read_table
 
@@ -77,11 +77,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batch["text"]):
             sets = list(ngram_sets(chunk))
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"].slice(chunk.first, len(sets)),
+                batch["doc_id"].slice(chunk.first, len(sets)), batch["text_key"].slice(chunk.first, len(sets)),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([set_key(s) if len(s) else None for s in sets], pa.binary()),
                 pa.array([_bucket_keys(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
-            ], ["doc_id", "n_shingles", "set_key", "keys"])
+            ], ["doc_id", "text_key", "n_shingles", "set_key", "keys"])
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -125,6 +125,32 @@ def _compare(cell: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(found[0], pa.int64()), "b": pa.array(found[1], pa.int64())})
 
 
+def _groups(docs: DataFrame) -> DataFrame:
+    """Per input row ``doc_id``, ``text_key`` (a hash of the text), ``n_shingles`` and its ``component`` with the least ``doc_id`` there.
+
+    Both are null where the text has no words or its set stands on no row with a ``doc_id``.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    described = saved(docs.withColumn("text_key", F.xxhash64("text")).mapInArrow(
+        _describe, "doc_id long, text_key long, n_shingles long, set_key binary, keys array<long>"))
+    # Documents with equal sets have equal keys; the least id stands for all of them.
+    sets = described.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
+        F.min(F.struct("doc_id", "n_shingles", "keys")).alias("least"))
+    # An id may stand on several texts, so sets are told apart by their own hash.
+    sets = saved(sets.select("set_key", F.xxhash64("set_key").alias("node"), F.col("least.doc_id").alias("doc_id"),
+                             F.col("least.n_shingles").alias("size"), "least.keys"))
+    groups = components(bucket_links(sets.select("node", F.explode("keys").alias("key"))))
+    groups = groups.join(sets.select("node", "size", "set_key", "doc_id"), "node")
+    dealt = cells(groups, BLOCK_ROWS, BLOCK_GRAMS).join(groups.select("node", "set_key", "doc_id"), "node")
+    texts = dealt.join(docs, "doc_id").select("component", "left", "right", "node", "block", "set_key", "text")
+    links = texts.groupBy("component", "left", "right").applyInArrow(_compare, "a long, b long")
+    linked = saved(sets.select("set_key", "node", "doc_id").join(components(links), "node", "left").select(
+        "set_key", "doc_id", F.coalesce("component", "node").alias("component")))
+    least = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    classes = with_summary(linked.drop("doc_id"), least, "component")
+    return described.select("doc_id", "text_key", "n_shingles", "set_key").join(classes, "set_key", "left").drop("set_key")
+
+
 def join_similar(docs: DataFrame) -> DataFrame:
     """Link documents whose sets of 5-word shingles have a Jaccard similarity of 0.75 or more.
 
@@ -134,23 +160,24 @@ def join_similar(docs: DataFrame) -> DataFrame:
     with nothing; a row without ``doc_id`` takes part but never names a component.
     Equal rows give equal rows; an empty table gives an empty one.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = saved(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_key binary, keys array<long>"))
-    # Documents with equal sets have equal keys; the least id stands for all of them.
-    sets = described.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
-        F.min(F.struct("doc_id", "n_shingles", "keys")).alias("least"))
-    sets = saved(sets.select("set_key", F.col("least.doc_id").alias("node"), F.col("least.n_shingles").alias("size"), "least.keys"))
-    groups = components(bucket_links(sets.select("node", F.explode("keys").alias("key"))))
-    groups = groups.join(sets.select("node", "size", "set_key"), "node")
-    dealt = cells(groups, BLOCK_ROWS, BLOCK_GRAMS).join(groups.select("node", "set_key"), "node")
-    texts = dealt.join(docs, dealt["node"] == docs["doc_id"]).select(
-        "component", "left", "right", "node", "block", "set_key", "text")
-    links = texts.groupBy("component", "left", "right").applyInArrow(_compare, "a long, b long")
-    found = components(links)
-    classes = sets.select("set_key", "node").join(found, "node", "left").select(
-        "set_key", F.coalesce("component", "node").alias("component_id"))
-    return described.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return _groups(docs).select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each group that :func:`join_similar` links, one row with the least ``doc_id``.
+
+    Rows are judged by id and text together, as an id may stand on several rows: of equal ones one stays, and other
+    texts with the id of a copy stay.  A row without ``doc_id`` always stays.
+    """
+    rows = _groups(docs).where("doc_id is not null and component is not null").select("doc_id", "text_key", "component").distinct()
+    rows = saved(rows)
+    firsts = rows.groupBy("component").agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.count("*").alias("n"))
+    gone = with_summary(rows, firsts.where("n > 1").select("component", "first"), "component").where(
+        F.struct("doc_id", "text_key") != F.col("first")).select("doc_id", "text_key")
+    keyed = docs.withColumn("text_key", F.xxhash64(F.col("text").cast("string")))
+    same = Window.partitionBy("doc_id", "text_key").orderBy("text_key")
+    kept = keyed.join(gone, ["doc_id", "text_key"], "left_anti").withColumn("copy", F.row_number().over(same))
+    return kept.where("copy = 1 or doc_id is null").select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:

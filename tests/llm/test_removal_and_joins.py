@@ -119,3 +119,12 @@ def test_vector_join_matches_brute_force(spark):
                                  sentence_spans.remove_repeated_spans, fuzzy_lines.remove_repeated_lines])
 def test_empty_table(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    text, other = (" ".join(f"{w}{i}" for i in range(60)) for w in ("river", "stone"))
+    near = text + " more"
+    rows = [(1, near, "a"), (5, text, "a"), (5, other, "a"), (7, other, "a"), (5, other, "a"), (8, "", "a"), (8, "", "a"),
+            (9, text.upper(), "a"), (None, "single row", "a")]
+    got = ngram_join.one_of_each_group(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert Counter(map(tuple, got)) == Counter([rows[0], rows[2], rows[5], rows[8]])
