@@ -20,6 +20,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from snapflat.llm.links import saved
 from snapflat.llm.passages import documents
@@ -34,7 +35,7 @@ TASK_ITEMS = 50_000
 #: Rounds end when they save fewer bins than this part.
 LEAST_GAIN = 0.002
 
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY, PLAIN_VOCABULARY = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 SPECIAL = {"<|endoftext|>": 50256}
 #: How this vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,6 +52,21 @@ def encoding(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=1)
+def plain_tokenizer(folder: str) -> Tokenizer:
+    """The same vocabulary in a slower tokenizer, whose splitting has no limit."""
+    return Tokenizer.from_file(os.path.join(folder, PLAIN_VOCABULARY))
+
+
+def encode(text: str, folder: str) -> np.ndarray:
+    """The ids of a text."""
+    try:
+        return encoding(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        # The split pattern gives up on about a million characters of white space in a row.
+        return np.array(plain_tokenizer(folder).encode(text, add_special_tokens=False).ids)
+
+
 def cut(ids: np.ndarray) -> list[tuple[int, int]]:
     """Start and end of each piece of a document."""
     first = len(ids) % TOKENS or min(len(ids), TOKENS)
@@ -115,11 +131,10 @@ def pack(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(folder)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.append(encode.encode_to_numpy(text.as_py() or "", allowed_special="all"), END).astype("<u4")
+                ids = np.append(encode(text.as_py() or "", folder), END).astype("<u4")
                 rows += [(doc_id, i, a, b - a, crc32(ids[a:b])) for i, (a, b) in enumerate(cut(ids))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int32() if i == 1 else pa.int64()) for i, c in enumerate(zip(*rows, strict=True) if rows else [[]] * 5)],
