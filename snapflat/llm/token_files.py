@@ -33,7 +33,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from snapflat.llm.links import saved
 from snapflat.llm.passages import documents
 from snapflat.session import fresh_dir
 from snapflat.sources.tables import read_table
@@ -102,19 +101,17 @@ def encode_texts(texts: pa.Array, tokens: Tokenizer) -> tuple[np.ndarray, np.nda
     """
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
     words = lists.flatten().dictionary_encode()
-    found = [e.ids for e in tokens.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
+    found = tokens.encode(words.dictionary.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+    sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words.dictionary))
     # The end id is one more word, put after those of each text.
-    found.append([END])
-    sizes = np.array([len(ids) for ids in found])
+    pool, sizes = np.array([*found.ids, END], np.uint32), np.append(sizes, 1)
     starts = np.cumsum(sizes) - sizes
     ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-    order = np.insert(words.indices.to_numpy(zero_copy_only=False).astype(np.int64), ends, len(found) - 1)
+    order = np.insert(words.indices.to_numpy(zero_copy_only=False).astype(np.int64), ends, len(sizes) - 1)
     lengths = sizes[order]
     after = np.cumsum(lengths)
-    ids = np.concatenate([np.array(x, np.uint32) for x in found])[
-        np.arange(after[-1]) + np.repeat(starts[order] - after + lengths, lengths)]
-    text_ends = after[ends + np.arange(len(ends))]
-    return ids, np.diff(text_ends, prepend=0)
+    ids = pool[np.arange(after[-1]) + np.repeat(starts[order] - after + lengths, lengths)]
+    return ids, np.diff(after[ends + np.arange(len(ends))], prepend=0)
 
 
 def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
@@ -128,28 +125,31 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    """The blocks of one shard, from the packed ids of its documents in order."""
+def _blocks(batches: Iterator[pa.RecordBatch], tokens: Tokenizer) -> Iterator[pa.RecordBatch]:
+    """The blocks of one shard, from its documents in order."""
     shard, first = TaskContext.get().partitionId(), 0
+    bits = max(1, (tokens.get_vocab_size() - 1).bit_length())
     held, n_held, spans = [], 0, []
 
     def block() -> pa.RecordBatch:
-        packed = pack(np.concatenate(held), bits)
-        return pa.RecordBatch.from_pylist([{"shard": shard, "first": first, "n_ids": n_held, "bits": bits, "packed": packed, "spans": spans}],
-                                          schema=_ARROW_BLOCKS)
+        row = {"shard": shard, "first": first, "n_ids": n_held, "bits": bits, "packed": pack(np.concatenate(held), bits), "spans": spans}
+        return pa.RecordBatch.from_pylist([row], schema=_ARROW_BLOCKS)
 
     for batch in batches:
-        for doc_id, size, packed in zip(*(batch[c] for c in ("doc_id", "n_tokens", "packed")), strict=True):
-            size, done, start = size.as_py(), 0, first + n_held
-            raw = packed.as_buffer()
-            while done < size:
-                count = min(size - done, BLOCK_IDS - n_held)
-                held.append(unpack(raw, bits, done, count))
-                done, n_held = done + count, n_held + count
-                spans.append({"doc_id": doc_id.as_py(), "start": start, "length": count, "left": size - done})
-                if n_held == BLOCK_IDS:
-                    yield block()
-                    first, held, n_held, spans = first + BLOCK_IDS, [], 0, []
+        doc_ids = batch["doc_id"].to_pylist()
+        for low, high in _slices(batch["text"]):
+            ids, sizes = encode_texts(batch["text"].slice(low, high - low), tokens)
+            at = 0
+            for doc_id, size in zip(doc_ids[low:high], sizes.tolist(), strict=True):
+                start, end = first + n_held, at + size
+                while at < end:
+                    count = min(end - at, BLOCK_IDS - n_held)
+                    held.append(ids[at:at + count])
+                    at, n_held = at + count, n_held + count
+                    spans.append({"doc_id": doc_id, "start": start, "length": count, "left": end - at})
+                    if n_held == BLOCK_IDS:
+                        yield block()
+                        first, held, n_held, spans = first + BLOCK_IDS, [], 0, []
     if n_held:
         yield block()
 
@@ -167,21 +167,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizers: str | None = None)
     ``tokenizers`` is the folder of the vocabulary, on every machine (default: the environment's TOKENIZER_DIR).
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
-    bits = max(1, (tokenizer(folder).get_vocab_size() - 1).bit_length())
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, last in _slices(batch["text"]):
-                ids, sizes = encode_texts(batch["text"].slice(first, last - first), tokenizer(folder))
-                packed = [pack(x, bits) for x in np.split(ids, np.cumsum(sizes)[:-1])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(first, last - first), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())],
-                    ["doc_id", "n_tokens", "packed"])
-
-    # Saved, because dealing by range looks at the rows twice.
-    ids = saved(documents(docs).mapInArrow(encoded, "doc_id long, n_tokens long, packed binary"))
-    ordered = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(lambda batches: _blocks(batches, bits), BLOCKS).write.parquet(path)
+    ordered = documents(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInArrow(lambda batches: _blocks(batches, tokenizer(folder)), BLOCKS).write.parquet(path)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
