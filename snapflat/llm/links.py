@@ -1,7 +1,7 @@
 """Helpers of the similarity joins: groups of possible partners, cut into cells of bounded size.
 
-A join first groups rows that may be similar, by links to the least member of
-each bucket (never all pairs of a bucket), then compares whole groups.  A large
+A join first groups rows that may be similar, by the keys they share (never by all
+pairs of a bucket), then compares whole groups.  A large
 group is cut into blocks, and every pair of blocks is a cell of its own, so no
 task holds a whole group and each pair of rows meets in exactly one cell.
 """
@@ -14,7 +14,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapflat.session import shared_dir
+from snapflat.session import fresh_dir, shared_dir
+
+#: Keys that join very similar nodes before the others are looked at.
+FIRST_KEYS = 3
 
 
 def release(spark: SparkSession) -> None:
@@ -44,34 +47,71 @@ def with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("turned", F.bitwise_not(key)).join(turned, "turned").drop("turned")
 
 
-def bucket_links(rows: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` from the least ``node`` of each ``key`` to the key's other nodes."""
-    firsts = rows.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
-    return with_summary(rows, firsts.select("key", "a"), "key").where("node > a").select("a", F.col("node").alias("b")).distinct()
+class Scratch:
+    """Tables of a job's intermediate steps, deleted when the job has saved its result."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._paths = spark, []
+
+    def __enter__(self) -> Scratch:
+        return self
 
+    def __call__(self, df: DataFrame) -> DataFrame:
+        """``df`` written to a new folder and read back."""
+        self._paths.append(fresh_dir(self._spark, "step"))
+        df.write.parquet(self._paths[-1])
+        return self._spark.read.schema(df.schema).parquet(self._paths[-1])
 
-def components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (the least node reachable) of every node that has a link.
+    def __exit__(self, *_: object) -> None:
+        jvm, conf = self._spark.sparkContext._jvm, self._spark.sparkContext._jsc.hadoopConfiguration()
+        for path in map(jvm.org.apache.hadoop.fs.Path, self._paths):
+            path.getFileSystem(conf).delete(path, True)
 
-    Each round gives a node the least label around it, then that label's own label.  Labels
-    only fall, so an unchanged sum means that all are final.
+
+def components(rows: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (the least node reachable) of every node that shares a ``key`` with another.
+
+    ``rows`` pairs each ``node`` with its keys.  Each round replaces a node by the least one that
+    it shares a key with, and drops rows that became equal and keys with one node left.  So the
+    rows shrink from round to round, whatever the size of a group.
+    """
+    held, moves = rows.select("key", F.col("node").alias("label")), []
+    with Scratch(rows.sparkSession) as scratch:
+        while True:
+            firsts = held.groupBy("key").agg(F.min("label").alias("next"), F.max("label").alias("last")).where("next < last")
+            held = scratch(with_summary(held, firsts.drop("last"), "key"))
+            if held.isEmpty():
+                break
+            moves.append(scratch(held.groupBy("label").agg(F.min("next").alias("next"))))
+            held = held.drop("next").join(moves[-1], "label").select("key", F.col("next").alias("label")).distinct()
+        # From the last round, which moved few nodes, back to the first.
+        final = held.select("label", F.col("next").alias("component"))
+        for move in reversed(moves):
+            further = final.withColumnRenamed("label", "next")
+            final = move.join(further, "next", "left").select("label", F.coalesce("component", "next").alias("component"))
+        return saved(final.withColumnRenamed("label", "node"))
+
+
+def linked(links: DataFrame) -> DataFrame:
+    """The :func:`components` of nodes with links ``a``, ``b``."""
+    ends = F.explode(F.array("a", "b")).alias("node")
+    return components(links.select(F.col("a").alias("key"), ends).distinct())
+
+
+def candidate_groups(nodes: DataFrame) -> DataFrame:
+    """The :func:`components` of ``nodes`` (``node``, ``keys``) that share any of their keys.
+
+    Very similar nodes share most keys, so the first few join them, and all others are
+    compared for one node of each group only.
     """
-    ends = F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("next")),
-                             F.struct(F.col("b").alias("node"), F.col("a").alias("next"))))
-    arcs = saved(edges.select(ends.alias("arc")).select("arc.*").distinct())
-    total = F.sum(F.col("component").cast("decimal(20,0)"))
-    labels = saved(arcs.groupBy("node").agg(F.least("node", F.min("next")).alias("component")))
-    before = labels.agg(total).first()[0]
-    while before is not None:
-        around = arcs.join(labels.select(F.col("node").alias("next"), "component"), "next").select("node", "component")
-        lower = around.unionByName(labels).groupBy("node").agg(F.min("component").alias("label"))
-        own = labels.select(F.col("node").alias("label"), F.col("component").alias("further"))
-        labels = saved(lower.join(own, "label").select("node", F.least("label", "further").alias("component")))
-        now = labels.agg(total).first()[0]
-        if now == before:
-            break
-        before = now
-    return labels
+    near = components(nodes.select("node", F.explode(F.slice("keys", 1, FIRST_KEYS)).alias("key")))
+    rest = F.slice("keys", FIRST_KEYS + 1, F.greatest(F.size("keys"), F.lit(1)))
+    labelled = nodes.select("node", rest.alias("keys")).join(near, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    wide = components(labelled.select(F.col("label").alias("node"), F.explode("keys").alias("key")).distinct())
+    release(nodes.sparkSession)
+    both = labelled.select("node", "component", "label").join(
+        wide.select(F.col("node").alias("label"), F.col("component").alias("wider")), "label", "left")
+    return both.select("node", F.coalesce("wider", "component").alias("component")).where("component is not null")
 
 
 def cells(groups: DataFrame, rows: int, weight: int) -> DataFrame:

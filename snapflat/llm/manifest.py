@@ -155,7 +155,9 @@ def prove_documents(docs: DataFrame, found_text: Column | None = None) -> DataFr
         leaf.alias("hash"), F.when(~found.eqNullSafe(F.col("text")), leaf_hash(found)).alias("changed"))
     leaves = saved(leaves.withColumn("found", F.coalesce("changed", "hash")).drop("changed"))
     leaves = numbered(leaves, ["tree"], ["doc_id", "hash"])
-    leaves = leaves.join(leaves.groupBy("tree").agg(F.count("*").alias("size")), "tree")
+    # Joined by another name of the tree, or the blocks of a large tree would stay in the task that the join put them in.
+    sizes = leaves.groupBy("tree").agg(F.count("*").alias("size")).select(F.md5("tree").alias("turned"), "size")
+    leaves = leaves.withColumn("turned", F.md5("tree")).join(sizes, "turned").drop("turned")
 
     tiers = _tiers(leaves)
     languages = tiers[-1].select("tree", F.col("hash").alias("subroot"))

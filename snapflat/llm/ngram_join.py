@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapflat.llm.links import bucket_links, cells, components, least_linked, saved, with_summary
+from snapflat.llm.links import candidate_groups, cells, least_linked, linked, saved, with_summary
 from snapflat.llm.scan import U64, Chunk, SpanHash, chunks, mix, words
 from snapflat.sources.tables import read_table
 
@@ -116,8 +116,8 @@ def _compare(cell: pa.Table) -> pa.Table:
     if len(a) and len(b):
         common = _overlaps([sets[i] for i in a], [sets[i] for i in b])
         size = np.array([len(s) for s in sets], np.float64)
-        linked = 100 * common >= PERCENT * (size[a][:, None] + size[b][None, :] - common)
-        low_a, low_b = least_linked(linked, node[a], node[b])
+        close = 100 * common >= PERCENT * (size[a][:, None] + size[b][None, :] - common)
+        low_a, low_b = least_linked(close, node[a], node[b])
         found = np.unique(np.stack([np.concatenate([low_a, low_b]), np.concatenate([node[a], node[b]])]), axis=1)
         found = found[:, found[0] < found[1]]
     else:
@@ -139,15 +139,15 @@ def _groups(docs: DataFrame) -> DataFrame:
     # An id may stand on several texts, so sets are told apart by their own hash.
     sets = saved(sets.select("set_key", F.xxhash64("set_key").alias("node"), F.col("least.doc_id").alias("doc_id"),
                              F.col("least.n_shingles").alias("size"), "least.keys"))
-    groups = components(bucket_links(sets.select("node", F.explode("keys").alias("key"))))
+    groups = saved(candidate_groups(sets.select("node", "keys")))
     groups = groups.join(sets.select("node", "size", "set_key", "doc_id"), "node")
     dealt = cells(groups, BLOCK_ROWS, BLOCK_GRAMS).join(groups.select("node", "set_key", "doc_id"), "node")
     texts = dealt.join(docs, "doc_id").select("component", "left", "right", "node", "block", "set_key", "text")
     links = texts.groupBy("component", "left", "right").applyInArrow(_compare, "a long, b long")
-    linked = saved(sets.select("set_key", "node", "doc_id").join(components(links), "node", "left").select(
+    reached = saved(sets.select("set_key", "node", "doc_id").join(linked(links), "node", "left").select(
         "set_key", "doc_id", F.coalesce("component", "node").alias("component")))
-    least = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    classes = with_summary(linked.drop("doc_id"), least, "component")
+    least = reached.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    classes = with_summary(reached.drop("doc_id"), least, "component")
     return described.select("doc_id", "text_key", "n_shingles", "set_key").join(classes, "set_key", "left").drop("set_key")
 
 

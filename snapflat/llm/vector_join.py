@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapflat.llm.links import bucket_links, cells, components, least_linked, saved
+from snapflat.llm.links import candidate_groups, cells, least_linked, linked, saved
 from snapflat.llm.scan import U64, mix
 from snapflat.sources.tables import read_table
 
@@ -80,14 +80,14 @@ def _compare(cell: pa.Table) -> pa.Table:
     units = np.array(cell["unit"].to_pylist())
     first, second = cell["left"][0].as_py(), cell["right"][0].as_py()
     a, b = np.flatnonzero(block == first), np.flatnonzero(block == second)
-    linked = units[a] @ units[b].T >= COSINE
-    low_a, low_b = least_linked(linked, node[a], node[b])
+    close = units[a] @ units[b].T >= COSINE
+    low_a, low_b = least_linked(close, node[a], node[b])
     if first == second:
-        np.fill_diagonal(linked, False)
-        nodes, links, low = node[a], linked @ copies[b], low_a
+        np.fill_diagonal(close, False)
+        nodes, links, low = node[a], close @ copies[b], low_a
     else:
         nodes = np.concatenate([node[a], node[b]])
-        links, low = np.concatenate([linked @ copies[b], copies[a] @ linked]), np.concatenate([low_a, low_b])
+        links, low = np.concatenate([close @ copies[b], copies[a] @ close]), np.concatenate([low_a, low_b])
     kept = links > 0
     return pa.table({"node": pa.array(nodes[kept], pa.int64()), "links": pa.array(links[kept], pa.int64()),
                      "low": pa.array(low[kept], pa.int64())})
@@ -131,10 +131,10 @@ def join_similar_vectors(vectors: DataFrame) -> DataFrame:
     distinct = rows.where("name is not null and vec_id is not null").groupBy("name").agg(
         F.min(F.struct("vec_id", "keys", "unit")).alias("least"), F.count("*").alias("copies"))
     distinct = saved(distinct.select("name", F.col("least.vec_id").alias("node"), "copies", "least.keys", "least.unit"))
-    groups = components(bucket_links(distinct.select("node", F.explode("keys").alias("key"))))
+    groups = saved(candidate_groups(distinct.select("node", "keys")))
     dealt = cells(groups.withColumn("size", F.lit(1)), BLOCK_ROWS, BLOCK_ROWS).join(distinct.select("node", "copies", "unit"), "node")
     found = saved(dealt.groupBy("component", "left", "right").applyInArrow(_compare, "node long, links long, low long"))
-    reached = components(found.where("low < node").select(F.col("low").alias("a"), F.col("node").alias("b")))
+    reached = linked(found.where("low < node").select(F.col("low").alias("a"), F.col("node").alias("b")))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = distinct.select("name", "node", "copies").join(counts, "node", "left").join(reached, "node", "left").select(
         "name", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component"))
