@@ -98,20 +98,22 @@ def linked(links: DataFrame) -> DataFrame:
     return components(links.select(F.col("a").alias("key"), ends).distinct())
 
 
-def candidate_groups(nodes: DataFrame) -> DataFrame:
-    """The :func:`components` of ``nodes`` (``node``, ``keys``) that share any of their keys.
+def candidate_groups(nodes: DataFrame, n_keys: int) -> DataFrame:
+    """The :func:`components` of ``nodes`` (``node`` and an array of ``n_keys`` ``keys``) that share any of their keys.
 
-    Very similar nodes share most keys, so the first few join them, and all others are
-    compared for one node of each group only.
+    Very similar nodes share most keys, so the first few join them; then the rest are compared
+    in two parts, for the groups found so far.  Only one part of the keys is shuffled at a time.
     """
-    near = components(nodes.select("node", F.explode(F.slice("keys", 1, FIRST_KEYS)).alias("key")))
-    rest = F.slice("keys", FIRST_KEYS + 1, F.greatest(F.size("keys"), F.lit(1)))
-    labelled = nodes.select("node", rest.alias("keys")).join(near, "node", "left").withColumn("label", F.coalesce("component", "node"))
-    wide = components(labelled.select(F.col("label").alias("node"), F.explode("keys").alias("key")).distinct())
-    release(nodes.sparkSession)
-    both = labelled.select("node", "component", "label").join(
-        wide.select(F.col("node").alias("label"), F.col("component").alias("wider")), "label", "left")
-    return both.select("node", F.coalesce("wider", "component").alias("component")).where("component is not null")
+    half = (n_keys - FIRST_KEYS + 1) // 2
+    held = nodes.select("node", "keys", F.lit(None).cast("long").alias("component"))
+    for start, count in ((0, FIRST_KEYS), (FIRST_KEYS, half), (FIRST_KEYS + half, n_keys)):
+        label = F.coalesce("component", "node")
+        key = F.explode(F.slice("keys", start + 1, count)).alias("key")
+        wider = components(held.select(label.alias("node"), key)).select(F.col("node").alias("label"), F.col("component").alias("wider"))
+        release(nodes.sparkSession)
+        held = held.withColumn("label", label).join(wider, "label", "left").select(
+            "node", "keys", F.coalesce("wider", "component").alias("component"))
+    return saved(held.select("node", "component").where("component is not null"))
 
 
 def cells(groups: DataFrame, rows: int, weight: int) -> DataFrame:
