@@ -94,19 +94,20 @@ def components(rows: DataFrame) -> DataFrame:
 
 def linked(links: DataFrame) -> DataFrame:
     """The :func:`components` of nodes with links ``a``, ``b``."""
+    links = saved(links)
     ends = F.explode(F.array("a", "b")).alias("node")
     return components(links.select(F.col("a").alias("key"), ends).distinct())
 
 
-def candidate_groups(nodes: DataFrame, n_keys: int) -> DataFrame:
+def candidate_groups(nodes: DataFrame, n_keys: int, parts: int = 2) -> DataFrame:
     """The :func:`components` of ``nodes`` (``node`` and an array of ``n_keys`` ``keys``) that share any of their keys.
 
     Very similar nodes share most keys, so the first few join them; then the rest are compared
-    in two parts, for the groups found so far.  Only one part of the keys is shuffled at a time.
+    in ``parts``, for the groups found so far.  Only one part of the keys is shuffled at a time.
     """
-    half = (n_keys - FIRST_KEYS + 1) // 2
+    size = -(-(n_keys - FIRST_KEYS) // parts)
     held = nodes.select("node", "keys", F.lit(None).cast("long").alias("component"))
-    for start, count in ((0, FIRST_KEYS), (FIRST_KEYS, half), (FIRST_KEYS + half, n_keys)):
+    for start, count in ((0, FIRST_KEYS), *((i, size) for i in range(FIRST_KEYS, n_keys, size))):
         label = F.coalesce("component", "node")
         key = F.explode(F.slice("keys", start + 1, count)).alias("key")
         wider = components(held.select(label.alias("node"), key)).select(F.col("node").alias("label"), F.col("component").alias("wider"))
