@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapflat.functions.keys import short_key
 from snapflat.operators import tables as vt
+from snapflat.operators.releases import release
 from snapflat.operators.versions import INSTITUTION_CURRENT_COLUMNS, VERSION_ORDER, current_institutions, latest_by_key
 from snapflat.plans.common import institution_docs
 from snapflat.plans.sql_parts import CURRENT_INSTITUTION_ROWS_SQL
@@ -16,8 +16,8 @@ from snapflat.session import fresh_dir
 
 _DOC_COLUMNS = ["id", "display_name", "type", "country_code", "country_id", "cited_by_count", "works_count",
                 "updated_date", "ingested_at"]
-# A version number is a running number, then eight digits for the date of the merged partition.
-_DAYS = 10**8
+#: Every so many merges, the current table is written as a whole.
+COMPACT_AFTER = 50
 _COMPARED = ["display_name", "type", "country_code", "cited_by_count", "works_count"]
 
 
@@ -40,45 +40,52 @@ def snapshot_diff(spark: SparkSession, base: str, before: dt.date = dt.date(2023
     ).where(F.col("status").isNotNull())
 
 
-def merge_partition(current: DataFrame, incoming_docs: DataFrame) -> DataFrame:
-    """Merge newly landed document rows into a current-institutions table.
+def read_current(spark: SparkSession, table_root: str) -> DataFrame:
+    """The table that :func:`maintain_current_institutions` keeps: the winning row of every key over all merges."""
+    rows = spark.read.parquet(*[f"{folder}/rows" for folder in _merges(spark, table_root)])
+    return latest_by_key(rows, "institution_key", VERSION_ORDER, INSTITUTION_CURRENT_COLUMNS[1:]).select(*INSTITUTION_CURRENT_COLUMNS)
 
-    An incoming row replaces the stored one only when it wins the version
-    order; merging the same rows again changes nothing.
-    """
-    incoming = incoming_docs.select(short_key("id").alias("institution_key"), *INSTITUTION_CURRENT_COLUMNS[1:])
-    both = current.select(*INSTITUTION_CURRENT_COLUMNS).unionByName(incoming)
-    return latest_by_key(both, "institution_key", VERSION_ORDER, INSTITUTION_CURRENT_COLUMNS[1:]).select(
-        *INSTITUTION_CURRENT_COLUMNS)
+
+def _merges(spark: SparkSession, table_root: str) -> list[str]:
+    """Folders of the newest compacted table and of the merges after it."""
+    numbers = vt.versions(spark, table_root)
+    whole = max((n for n in numbers if n % COMPACT_AFTER == 0), default=0)
+    return [vt.version_path(table_root, n) for n in numbers if n >= whole]
 
 
 def maintain_current_institutions(spark: SparkSession, docs: DataFrame, table_root: str, cut: dt.date) -> DataFrame:
     """Build the current table from rows up to ``cut``, then merge each later partition in date order.
 
-    Every merge commits a new table version, numbered by the order of merging and then by the
-    date.  So a partition that lands after later-dated ones is merged on top of them, and a rerun
-    after a stop skips the partitions that have a version.  Each snapshot partition holds
-    institutions spread over the whole key space, so a merge rewrites the table once.  Returns
-    the final table.
+    A merge adds the winning rows of files not merged yet and the names of those files, in one step,
+    so a file counts once whenever it lands: late, for a date before the cut or for one that was merged
+    already.  Nothing is rewritten but for every ``COMPACT_AFTER``-th merge, which also keeps the number
+    of folders to read small.  An incoming row replaces a stored one only when it wins the version order.
+    Returns the current table.
     """
-    if not vt.has_version(spark, table_root, 0):
-        vt.commit(current_institutions(docs.where(F.col("updated_date") <= F.lit(cut))), table_root, 0)
-    later = [r[0] for r in docs.where(F.col("updated_date") > F.lit(cut)).select("updated_date").distinct()
-             .orderBy("updated_date").collect()]
-    merged = vt.versions(spark, table_root)
-    for date in later:
-        day = int(date.strftime("%Y%m%d"))
-        if any(number % _DAYS == day for number in merged):
-            continue
-        current = vt.read_latest(spark, table_root)
-        merged.append((merged[-1] // _DAYS + 1) * _DAYS + day)
-        vt.commit(merge_partition(current, docs.where(F.col("updated_date") == F.lit(date))), table_root, merged[-1])
-    return vt.read_latest(spark, table_root)
+    numbers = vt.versions(spark, table_root)
+    if numbers:
+        files = spark.read.parquet(*[f"{folder}/files" for folder in _merges(spark, table_root)])
+        docs = docs.join(files, ["source_file", "updated_date"], "left_anti")
+    early = F.col("updated_date") <= F.lit(cut)
+    later = [r[0] for r in docs.where(~early).select("updated_date").distinct().orderBy("updated_date").collect()]
+    steps = [] if numbers and docs.where(early).isEmpty() else [early]
+    for landed in steps + [F.col("updated_date") == F.lit(date) for date in later]:
+        new = docs.where(landed)
+        number = numbers[-1] + 1 if numbers else 0
+        rows, files = current_institutions(new), new.select("source_file", "updated_date").distinct()
+        if number and number % COMPACT_AFTER == 0:
+            held = _merges(spark, table_root)
+            rows = latest_by_key(read_current(spark, table_root).unionByName(rows), "institution_key", VERSION_ORDER,
+                                 INSTITUTION_CURRENT_COLUMNS[1:])
+            files = files.unionByName(spark.read.parquet(*[f"{folder}/files" for folder in held])).distinct()
+        release(spark, {"rows": rows, "files": files}, table_root, number)
+        numbers.append(number)
+    return read_current(spark, table_root)
 
 
 def upsert_institution_partition(spark: SparkSession, base: str, cut: dt.date = dt.date(2023, 10, 1)) -> DataFrame:
     """Current institutions maintained by merging each partition after ``cut`` into the written table."""
-    docs = institution_docs(spark, base, _DOC_COLUMNS)
+    docs = institution_docs(spark, base, [*_DOC_COLUMNS, "source_file"])
     return maintain_current_institutions(spark, docs, fresh_dir(spark, "current-institutions"), cut)
 
 
