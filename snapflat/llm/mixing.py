@@ -114,18 +114,36 @@ def _rate(memberships: Column, v: Sequence[float]) -> Column:
     return F.greatest(F.lit(0.0), 1 - reduce(lambda a, b: a + b, [memberships[k] * x for k, x in enumerate(v)]))
 
 
+def attainable(cells: DataFrame, targets: Mapping[str, float]) -> np.ndarray:
+    """The shares that ``targets`` ask for, each raised to what the documents of the main domain hold of it by themselves.
+
+    Their memberships are never wholly certain.  A lower share could only be met by discarding most of them.
+    """
+    shares = np.array([targets.get(d, 0.0) for d in DOMAINS])
+    if not shares.any():
+        return shares
+    shares, main, p = shares / shares.sum(), int(shares.argmax()), F.col("memberships")
+    own = cells.where(F.array_position(p, F.array_max(p)) == main + 1)
+    held = np.array([x or 0.0 for x in own.agg(*[F.sum(F.col("tokens") * p[k]) for k in range(len(DOMAINS))]).first()])
+    raised = np.maximum(shares, held / (held.sum() or 1))
+    raised[main] = 0
+    # The main domain gives what the others take.
+    raised[main] = max(0.0, 1 - raised.sum())
+    return raised
+
+
 def fit_rates(cells: DataFrame, targets: Mapping[str, float]) -> tuple[list[float], float]:
     """Weights ``v`` and a ``scale``: rates ``max(0, 1 - p.v) * scale`` bring domains to their share of all tokens.
 
     ``cells`` holds ``memberships`` and the ``tokens`` that have them.  Each round sums the expected tokens per
     domain over the cluster, and moves the weights by the misses and the curvature among rates above zero; a step
-    that leads uphill is halved.  Of all rates that meet the targets these are the closest to 1, and where none do,
-    they come as near as they can.  The scale gives the most common kind of document a rate of 1.
+    that leads uphill is halved.  Of all rates that meet the :func:`attainable` targets these are the closest to 1, and
+    where none do, they come as near as they can.  The scale gives the most common kind of document a rate of 1.
     """
     p, k = F.col("memberships"), range(len(DOMAINS))
     v = best = step = np.zeros(len(DOMAINS))
     least = np.inf
-    shares = np.array([targets.get(d, 0.0) for d in DOMAINS])
+    shares = attainable(cells, targets)
     for _ in range(ROUNDS):
         rate = _rate(p, v.tolist())
         sums = cells.agg(*[F.sum(F.col("tokens") * p[i]) for i in k], *[F.sum(F.col("tokens") * rate * p[i]) for i in k],
