@@ -6,9 +6,7 @@ import os
 
 import pytest
 
-from pyspark.sql import functions as F
-
-from snapflat.operators.validation import field_paths
+from snapflat.operators.inference import field_types, infer_document_schema
 from snapflat.plans import changes, country_stats, entity_tables, links, quality, snapshot_jobs
 
 
@@ -73,9 +71,8 @@ def test_command_line_publish(tmp_path, spark):
 
 def test_field_paths_reach_any_depth(spark):
     line = '{"a":' * 40 + "1" + "}" * 40
-    docs = spark.createDataFrame([(1, line)], "doc long, line string").select("doc", F.parse_json("line").alias("v"))
-    paths = {r["path"] for r in field_paths(docs).select("path").collect()}
-    assert paths == {".".join("a" * n) for n in range(1, 41)}
+    schema = infer_document_schema(spark.createDataFrame([(line,)], "line string"))
+    assert {path for path, _ in field_types(schema)} == {".".join("a" * n) for n in range(1, 41)}
 
 
 def test_target_below_the_source_is_refused_in_any_spelling(spark, tmp_path):
