@@ -20,7 +20,7 @@ from snapflat.llm.passages import documents
 from snapflat.llm.scan import U64, Chunk, SpanHash, chunks
 from snapflat.sources.tables import read_table
 
-#: The model learns from at most this many labelled rows.
+#: The model learns from at most this many labelled rows, one of each id.
 LABELLED_ROWS = 4000
 FOLDS = 5
 WIDTHS = (2, 3, 4)
@@ -119,7 +119,11 @@ def predict_languages(docs: DataFrame) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
     held_out = F.coalesce(fold == 0, F.lit(True)).alias("held_out")
     labelled = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang").where("lang is not null and text is not null")
-    learned = labelled.where(~held_out).orderBy(F.xxhash64("doc_id"), "doc_id", "lang").select("text", "lang").limit(LABELLED_ROWS)
+    labelled = labelled.where(~held_out)
+    # Only ids are sorted; then the few texts that were picked are fetched.
+    picked = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
+    learned = labelled.join(F.broadcast(picked), "doc_id").groupBy("doc_id").agg(F.min(F.struct("lang", "text")).alias("row"))
+    learned = learned.orderBy("doc_id").select("row.text", "row.lang")
     sample = learned.toArrow()
     model = LanguageModel(sample["text"], sample["lang"].to_pylist()) if len(sample) else None
 

@@ -6,9 +6,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from snapflat.llm import fuzzy_lines, ngram_join, sentence_spans, substrings, vector_join
+from snapflat.llm.scan import chunks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -85,6 +87,30 @@ def test_sentence_spans_keep_first_occurrence(spark):
     assert got[3]["text"] == "Only. Short." and got[4]["text"] == ""
 
 
+@pytest.mark.parametrize("mark, gap", [("", " "), (".", " "), ("。", "")])
+def test_sentence_spans_find_passages_at_any_offset(spark, mark, gap):
+    rng = random.Random(3)
+
+    def made_up(n: int) -> str:
+        letters = "天地玄黃宇宙洪荒日月盈昃辰宿列張寒來暑往秋收冬藏" if mark == "。" else "abcdefghijklmnopqrstuvwxyz"
+        words = ("".join(rng.choices(letters, k=6)) for _ in range(n))
+        return gap.join(w + mark * (rng.random() < 0.1) for w in words)
+
+    rows = []
+    for i in range(0, 60, 2):
+        passage = made_up(60)
+        rows += [(i, gap.join([made_up(20), passage, made_up(20)]), "a"), (i + 1, gap.join([made_up(33), passage, made_up(9)]), "a")]
+    got = {r["doc_id"]: r["text"] for r in sentence_spans.remove_repeated_spans(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(got[i] == text for i, text, _ in rows[::2])
+    assert all(len(got[i]) < 0.75 * len(text) for i, text, _ in rows[1::2])
+
+
+@pytest.mark.parametrize("text, want", [
+    ("He said “go.” Then (so they say!) all was well", 3), ("first\nsecond\n\nthird", 3), ("何？我们走。好", 3), ("क्या। हाँ", 2), ("", 0)])
+def test_sentence_ends(text, want):
+    assert sum(len(sentence_spans.sentences(c)[0]) for c in chunks(pa.array([text]))) == want
+
+
 def test_fuzzy_lines_keep_one_per_group(spark):
     words = [a + b + "word" for a in "abcdefgh" for b in "qrstuvwxyz"]
     line = " ".join(words)
