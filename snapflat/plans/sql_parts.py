@@ -1,8 +1,8 @@
 """SQL fragments shared by the DuckDB statements that state what the jobs return."""
 
 # Current version of each institution (newest updated_date, then ingested_at, then id). Rows still tied
-# after id may return either one; the remaining fields (then the yearly counts) break such ties the same
-# way the Spark job does.
+# after id may return either one; the remaining fields (then the yearly counts and the place) break such ties
+# the same way the Spark job does.
 CURRENT_INSTITUTION_ROWS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, string_split(id, '.org/')[-1] AS institution_key,
@@ -11,7 +11,7 @@ SELECT * EXCLUDE (rn) FROM (
                                      display_name DESC NULLS LAST, type DESC NULLS LAST,
                                      country_code DESC NULLS LAST, country_id DESC NULLS LAST,
                                      cited_by_count DESC NULLS LAST, works_count DESC NULLS LAST,
-                                     counts_by_year DESC NULLS LAST) AS rn
+                                     counts_by_year DESC NULLS LAST, geo DESC NULLS LAST) AS rn
   FROM institution_docs WHERE id IS NOT NULL) WHERE rn = 1
 """
 

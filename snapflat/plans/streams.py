@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapflat.session import fresh_dir
 from snapflat.streaming import changes as sc
+from snapflat.streaming import deletes
 
 TABLE_GLOB = "institution_changes.parquet"
 
@@ -44,6 +45,13 @@ def watermark_window_counts(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{work}/counts")
 
 
+def final_institution_deletes(spark: SparkSession, base: str) -> DataFrame:
+    """Deletes that no newer upsert revoked within a day of their arrival."""
+    work = fresh_dir(spark, "final-deletes")
+    deletes.report_final_deletes(spark, base, work, glob=TABLE_GLOB)
+    return deletes.final_deletes(spark, work)
+
+
 # Winning valid event per institution key (latest event time, then greatest change id).
 _WINNERS_SQL = """
 SELECT * FROM (
@@ -73,3 +81,13 @@ SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS e
        count(DISTINCT string_split(institution_id, '.org/')[-1]) AS institutions
 FROM w GROUP BY window_start
 """
+
+FINAL_INSTITUTION_DELETES_SQL = """
+WITH e AS (SELECT DISTINCT change_id, string_split(institution_id, '.org/')[-1] AS institution_key, op, event_time, arrival_time
+           FROM institution_changes)
+SELECT change_id, institution_key, event_time, arrival_time + INTERVAL 24 HOUR AS final_at
+FROM e AS d WHERE op = 'delete' AND arrival_time + INTERVAL 24 HOUR < (SELECT max(arrival_time) FROM e)
+  AND NOT EXISTS (SELECT 1 FROM e AS u WHERE u.op = 'upsert' AND u.institution_key = d.institution_key
+                  AND (u.event_time > d.event_time OR u.event_time = d.event_time AND u.change_id > d.change_id)
+                  AND u.arrival_time <= d.arrival_time + INTERVAL 24 HOUR)
+"""
