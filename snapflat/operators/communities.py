@@ -1,0 +1,66 @@
+"""Communities of a graph: groups with many edges inside and few between, by modularity."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from snapflat.operators.graph import _cut
+
+#: Parts in which the groups that want to join one group are counted, so that a hub is spread over tasks.
+PARTS = 64
+
+
+def _joining(gainful: DataFrame, edges: int) -> DataFrame:
+    """Which group (``a``) joins which (``b``) in this round.
+
+    Each group prefers the neighbour with the greatest gain; a hash of the pair breaks ties, so that long chains of
+    preferences are rare.  Where two prefer each other, the one with more edges stays, and all that prefer it join it.
+    Many may join one group, so each must still gain when all before it have joined.
+    """
+    pair = F.struct(F.least("a", "b"), F.greatest("a", "b"))
+    best = gainful.groupBy("a").agg(F.max_by(F.struct("b", "weight", "degree_a", "degree_b"), F.struct("gain", F.xxhash64(pair), pair)).alias("to"))
+    best = _cut(best.select("a", "to.*"))
+    back = best.select(F.col("a").alias("b"), F.col("b").alias("a"))
+    staying = best.join(back, ["a", "b"], "left_semi").where(
+        F.struct("degree_a", "a") > F.struct("degree_b", "b")).select(F.col("a").alias("b"))
+    moving = best.join(staying, "b").withColumn("part", F.pmod(F.xxhash64("a"), F.lit(PARTS)))
+    parts = moving.groupBy("b", "part").agg(F.sum("degree_a").alias("degrees")).select(
+        "b", "part", (F.sum("degrees").over(Window.partitionBy("b").orderBy("part")) - F.col("degrees")).alias("parts_before"))
+    within = F.sum("degree_a").over(Window.partitionBy("b", "part").orderBy("a")) - F.col("degree_a")
+    grown = F.col("degree_b") + F.col("parts_before") + F.col("before")
+    return moving.withColumn("before", within).join(parts, ["b", "part"]).where(
+        2.0 * edges * F.col("weight") > F.col("degree_a") * grown.cast("double")).select("a", "b")
+
+
+def communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Group ``nodes`` (``node``) by the undirected ``edges`` (``a``, ``b``); repeated edges and loops don't count.
+
+    Returns ``node``, ``community`` (its least node) and ``community_size``.  Groups start as single nodes and join
+    along edges while that raises modularity, so each community is connected and no two would gain by joining.
+    The graph is contracted in every round: joined groups become one node, edges between groups one weighted edge.
+    """
+    pairs = _cut(edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    total = pairs.count()
+    links = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).withColumn("weight", F.lit(1).cast("long"))
+    degrees = _cut(links.groupBy("a").agg(F.sum("weight").alias("degree")))
+    members = _cut(nodes.select("node").where("node is not null").distinct().withColumn("group", F.col("node")))
+    links = _cut(links)
+    while True:
+        with_degrees = links.join(degrees.withColumnRenamed("degree", "degree_a"), "a").join(
+            degrees.select(F.col("a").alias("b"), F.col("degree").alias("degree_b")), "b")
+        gain = 2.0 * total * F.col("weight") - F.col("degree_a").cast("double") * F.col("degree_b")
+        gainful = _cut(with_degrees.withColumn("gain", gain).where("gain > 0"))
+        if gainful.isEmpty():
+            break
+        joined = _cut(_joining(gainful, total))
+
+        def moved(rows: DataFrame, column: str) -> DataFrame:
+            into = joined.select(F.col("a").alias(column), F.col("b").alias("into"))
+            return rows.join(into, column, "left").withColumn(column, F.coalesce("into", column)).drop("into")
+
+        links = _cut(moved(moved(links, "a"), "b").where("a != b").groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+        degrees = _cut(moved(degrees, "a").groupBy("a").agg(F.sum("degree").alias("degree")))
+        members = _cut(moved(members, "group"))
+    groups = members.groupBy("group").agg(F.min("node").alias("community"), F.count(F.lit(1)).alias("community_size"))
+    return members.join(groups, "group").select("node", "community", "community_size")

@@ -1,0 +1,71 @@
+"""Communities: connected, and no two would gain by joining."""
+
+from collections import Counter, defaultdict
+
+import pytest
+
+from snapflat.operators.communities import communities
+from snapflat.plans import hierarchy
+
+
+def _check(nodes, edges, rows):
+    """Check the grouping ``rows`` and return its modularity."""
+    pairs = {tuple(sorted(e)) for e in edges if e[0] != e[1]}
+    group = {r[0]: r[1] for r in rows}
+    assert len(rows) == len(group) and set(group) == set(nodes)
+    sizes, least = Counter(group.values()), {}
+    for node in sorted(group, reverse=True):
+        least[group[node]] = node
+    assert all(r[2] == sizes[r[1]] and least[r[1]] == r[1] for r in rows)
+    near, degree, between = defaultdict(set), Counter(), Counter()
+    for a, b in pairs:
+        degree[group[a]] += 1
+        degree[group[b]] += 1
+        between[tuple(sorted((group[a], group[b])))] += 1
+        if group[a] == group[b]:
+            near[a].add(b)
+            near[b].add(a)
+    for start in least.values():
+        seen, todo = {start}, [start]
+        while todo:
+            new = near[todo.pop()] - seen
+            seen |= new
+            todo += new
+        assert len(seen) == sizes[start]
+    m = len(pairs)
+    assert all(w / m - degree[a] * degree[b] / (2 * m * m) <= 1e-9 for (a, b), w in between.items() if a != b)
+    return sum(between[g, g] / m - (degree[g] / (2 * m)) ** 2 for g in sizes) if m else 0.0
+
+
+def _run(spark, nodes, edges):
+    return list(map(tuple, communities(spark.createDataFrame([(n,) for n in nodes], "node string"),
+                                       spark.createDataFrame(edges, "a string, b string")).collect()))
+
+
+def test_cliques_in_a_ring_are_found(spark):
+    nodes = [f"{c}{i}" for c in "abcdef" for i in range(5)]
+    edges = [(x, y) for x in nodes for y in nodes if x[0] == y[0] and x <= y] + [(f"{c}0", f"{d}1") for c, d in zip("abcdef", "bcdefa")]
+    rows = _run(spark, [*nodes, "alone"], edges + edges[:9])
+    assert _check([*nodes, "alone"], edges, rows) > 0.65
+
+
+def test_a_hub_and_an_empty_graph(spark):
+    leaves = [f"n{i}" for i in range(200)]
+    edges = [("hub", n) for n in leaves] + [("x", "y"), ("y", "n7")]
+    nodes = ["hub", "x", "y", *leaves]
+    _check(nodes, edges, _run(spark, nodes, edges))
+    assert _run(spark, [], []) == [] and _run(spark, ["a"], []) == [("a", "a", 1)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_institution_communities_split_the_families(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    nodes, edges = hierarchy._association_graph(spark, base)
+    nodes, edges = {r.node for r in nodes.collect()}, [tuple(r) for r in edges.collect()]
+    found = _check(nodes, edges, list(map(tuple, hierarchy.institution_communities(spark, base).collect())))
+    family = {r.node_key: r.component_key for r in hierarchy.institution_family_components(spark, base).collect()}
+    pairs = {tuple(sorted(e)) for e in edges if e[0] != e[1]}
+    inside, degree = Counter(family[a] for a, _ in pairs), Counter(family[n] for pair in pairs for n in pair)
+    whole = sum(inside[f] / len(pairs) - (degree[f] / (2 * len(pairs))) ** 2 for f in degree)
+    print(folder, found, whole, max(Counter(family.values()).values()) / len(nodes))
+    assert found >= whole + (0.15 if max(Counter(family.values()).values()) > len(nodes) / 2 else 0)
