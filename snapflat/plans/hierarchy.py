@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from snapflat.functions.keys import short_key
 from snapflat.operators import entities
-from snapflat.operators.communities import communities
 from snapflat.operators.graph import connected_components, network_weights, walk_to_root
 from snapflat.plans.common import current_institutions_with, current_publishers_with, institution_docs, publisher_docs
 from snapflat.sources.tables import read_table
@@ -47,12 +46,6 @@ def institution_network_rank(spark: SparkSession, base: str) -> DataFrame:
     return network_weights(*_association_graph(spark, base)).withColumnRenamed("node", "node_key")
 
 
-def institution_communities(spark: SparkSession, base: str) -> DataFrame:
-    """Communities within the families: institutions that are densely associated with each other."""
-    return communities(*_association_graph(spark, base)).select(
-        F.col("node").alias("node_key"), F.col("community").alias("community_key"), "community_size")
-
-
 def _families(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     comp = connected_components(nodes, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
