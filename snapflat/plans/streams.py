@@ -11,44 +11,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapflat.session import fresh_dir
+from snapflat.sources.tables import table_path
 from snapflat.streaming import changes as sc
 from snapflat.streaming import deletes
 
-TABLE_GLOB = "institution_changes.parquet"
+
+def change_files(base: str) -> str:
+    """The files of the change table as a stream source, whether the table is one file or a folder of them.
+
+    A file stream takes a folder or a pattern but no single file, so the last letter is written as a pattern.
+    """
+    path = table_path(base, "institution_changes")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def apply_institution_changes(spark: SparkSession, base: str) -> DataFrame:
     """Current institutions after upserting and deleting by each key's winning change event."""
     work = fresh_dir(spark, "apply-changes")
-    sc.apply_changes(spark, base, f"{work}/state", f"{work}/quarantine", f"{work}/checkpoint", glob=TABLE_GLOB)
+    sc.apply_changes(spark, change_files(base), f"{work}/state", f"{work}/quarantine", f"{work}/checkpoint")
     return sc.current_state(spark, f"{work}/state")
 
 
 def dedupe_change_stream(spark: SparkSession, base: str) -> DataFrame:
     """One row per change id with its delivery count."""
     work = fresh_dir(spark, "dedupe-changes")
-    sc.dedupe_changes(spark, base, f"{work}/events", f"{work}/checkpoint", glob=TABLE_GLOB)
+    sc.dedupe_changes(spark, change_files(base), f"{work}/events", f"{work}/checkpoint")
     return sc.deduped_events(spark, f"{work}/events")
 
 
 def changes_per_hour(spark: SparkSession, base: str) -> DataFrame:
     """Distinct events, upserts, deletes and institutions per hour of event time."""
     work = fresh_dir(spark, "changes-per-hour")
-    sc.hourly_counts(spark, base, f"{work}/events", f"{work}/checkpoint", glob=TABLE_GLOB)
+    sc.hourly_counts(spark, change_files(base), f"{work}/events", f"{work}/checkpoint")
     return sc.hourly_report(spark, f"{work}/events")
 
 
 def watermark_window_counts(spark: SparkSession, base: str) -> DataFrame:
     """Hourly event counts emitted in append mode behind a ten-minute watermark."""
     work = fresh_dir(spark, "watermark-counts")
-    sc.watermarked_counts(spark, base, f"{work}/counts", f"{work}/checkpoint", glob=TABLE_GLOB)
+    sc.watermarked_counts(spark, base, f"{work}/counts", f"{work}/checkpoint", glob="institution_changes.parquet")
     return spark.read.parquet(f"{work}/counts")
 
 
 def final_institution_deletes(spark: SparkSession, base: str) -> DataFrame:
     """Deletes that no newer upsert revoked within a day of their arrival."""
     work = fresh_dir(spark, "final-deletes")
-    deletes.report_final_deletes(spark, base, work, glob=TABLE_GLOB)
+    deletes.report_final_deletes(spark, change_files(base), work)
     return deletes.final_deletes(spark, work)
 
 

@@ -4,12 +4,13 @@ import datetime as dt
 import gzip
 import json
 import os
+import shutil
 import uuid
 
 from pyspark.sql import functions as F
 
 from snapflat.operators.changes import applied_state, winning_events
-from snapflat.plans import exports, snapshot_jobs
+from snapflat.plans import exports, snapshot_jobs, streams
 from snapflat.streaming import changes as sc
 
 # Made-up names for the test: padding, empty text, separators, quotes, escapes, line breaks, non-ASCII.
@@ -187,3 +188,18 @@ def test_watermark_drops_events_behind_it(spark):
         sc.watermarked_counts(spark, landing, f"{work}/counts", f"{work}/checkpoint")
     got = {(r.window_start, r.window_end): r.events for r in spark.read.parquet(f"{work}/counts").collect()}
     assert got == {(at(10, 0), at(11, 0)): 2}
+
+
+def test_change_streams_read_a_table_of_several_files_like_one_file(spark, tmp_path):
+    """The feed may be one Parquet file or a folder of them."""
+    for step in range(len(CHANGES)):
+        _land(spark, str(tmp_path / "landed"), step)
+    events = spark.read.schema(sc.CHANGE_SCHEMA).option("recursiveFileLookup", "true").parquet(str(tmp_path / "landed"))
+    events.repartition(3).write.parquet(str(tmp_path / "folder" / "institution_changes.parquet"))
+    events.coalesce(1).write.parquet(str(tmp_path / "whole"))
+    (tmp_path / "file").mkdir()
+    part, = (tmp_path / "whole").glob("part-*.parquet")
+    shutil.copyfile(part, tmp_path / "file" / "institution_changes.parquet")
+    for query in (streams.changes_per_hour, streams.dedupe_change_stream, streams.apply_institution_changes):
+        of_folder, of_file = (sorted(query(spark, str(tmp_path / kind)).collect()) for kind in ("folder", "file"))
+        assert of_folder and of_folder == of_file
