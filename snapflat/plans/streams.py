@@ -49,7 +49,7 @@ def changes_per_hour(spark: SparkSession, base: str) -> DataFrame:
 def watermark_window_counts(spark: SparkSession, base: str) -> DataFrame:
     """Hourly event counts emitted in append mode behind a ten-minute watermark."""
     work = fresh_dir(spark, "watermark-counts")
-    sc.watermarked_counts(spark, base, f"{work}/counts", f"{work}/checkpoint", glob="institution_changes.parquet")
+    sc.watermarked_counts(spark, change_files(base), f"{work}/counts", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/counts")
 
 

@@ -203,3 +203,5 @@ def test_change_streams_read_a_table_of_several_files_like_one_file(spark, tmp_p
     for query in (streams.changes_per_hour, streams.dedupe_change_stream, streams.apply_institution_changes):
         of_folder, of_file = (sorted(query(spark, str(tmp_path / kind)).collect()) for kind in ("folder", "file"))
         assert of_folder and of_folder == of_file
+    # All events lie in the last hour seen, which the watermark has not passed.
+    assert streams.watermark_window_counts(spark, str(tmp_path / "folder")).columns == ["window_start", "window_end", "events"]
