@@ -48,3 +48,12 @@ def test_misspelt_names_match_all_pairs(spark):
             want.add((c1, *((a, b, n, m) if a < b else (b, a, m, n))))
     got = spelling.one_error_apart(spark.createDataFrame(rows, "country_code string, name string, institutions long")).collect()
     assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
+def test_misspelt_names_are_not_broadcast_with_all_their_rests(spark):
+    """A few names have many rests, so a small table doesn't make a small join."""
+    names = spark.createDataFrame([("FR", f"made-up name {i}", 1) for i in range(20)], "country_code string, name string, institutions long")
+    found = spelling.one_error_apart(names)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=merge" in plan
+    assert found.count() == 45 + 45 + 19
