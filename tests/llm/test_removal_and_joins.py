@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -154,3 +155,19 @@ def test_one_row_of_each_group_stays_when_ids_repeat(spark):
             (9, text.upper(), "a"), (None, "single row", "a")]
     got = ngram_join.one_of_each_group(spark.createDataFrame(rows, SCHEMA)).collect()
     assert Counter(map(tuple, got)) == Counter([rows[0], rows[2], rows[5], rows[8]])
+
+
+def test_line_keys_do_not_stay_on_disk(spark):
+    """The keys of all lines take more room than the texts' other traces, so they go once the groups are known."""
+    rng = random.Random(5)
+    rows = [(i, "\n".join(" ".join(f"w{rng.randrange(10**9):x}".translate(str.maketrans("0123456789", "ghijklmnop")) for _ in range(12))
+                          for _ in range(20))) for i in range(250)]
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+
+    def size():
+        return sum(path.stat().st_size for path in Path(folder).rglob("*") if path.is_file())
+
+    before = size()
+    cleaned = fuzzy_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert cleaned.where("removal.n_removed = 0").count() == 250
+    assert size() - before < 250 * 20 * fuzzy_lines.KEYS * 8
