@@ -139,7 +139,7 @@ def _groups(docs: DataFrame) -> DataFrame:
     # An id may stand on several texts, so sets are told apart by their own hash.
     sets = saved(sets.select("set_key", F.xxhash64("set_key").alias("node"), F.col("least.doc_id").alias("doc_id"),
                              F.col("least.n_shingles").alias("size"), "least.keys"))
-    groups = candidate_groups(sets.select("node", "keys"), KEYS)
+    groups = candidate_groups(sets.select("node", "keys"))
     groups = groups.join(sets.select("node", "size", "set_key", "doc_id"), "node")
     dealt = cells(groups, BLOCK_ROWS, BLOCK_GRAMS).join(groups.select("node", "set_key", "doc_id"), "node")
     texts = dealt.join(docs, "doc_id").select("component", "left", "right", "node", "block", "set_key", "text")

@@ -131,7 +131,7 @@ def join_similar_vectors(vectors: DataFrame) -> DataFrame:
     distinct = rows.where("name is not null and vec_id is not null").groupBy("name").agg(
         F.min(F.struct("vec_id", "keys", "unit")).alias("least"), F.count("*").alias("copies"))
     distinct = saved(distinct.select("name", F.col("least.vec_id").alias("node"), "copies", "least.keys", "least.unit"))
-    groups = candidate_groups(distinct.select("node", "keys"), FILTERS)
+    groups = candidate_groups(distinct.select("node", "keys"))
     dealt = cells(groups.withColumn("size", F.lit(1)), BLOCK_ROWS, BLOCK_ROWS).join(distinct.select("node", "copies", "unit"), "node")
     found = saved(dealt.groupBy("component", "left", "right").applyInArrow(_compare, "node long, links long, low long"))
     reached = linked(found.where("low < node").select(F.col("low").alias("a"), F.col("node").alias("b")))
