@@ -45,6 +45,38 @@ def test_words_encode_like_whole_texts(reference, texts):
     assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == whole
 
 
+class Counting:
+    """A tokenizer that notes how many words it was given."""
+
+    def __init__(self, tokens: Tokenizer):
+        self.tokens, self.words = tokens, 0
+
+    def __getattr__(self, name: str):
+        return getattr(self.tokens, name)
+
+    def encode(self, words, **options):
+        self.words += len(words)
+        return self.tokens.encode(words, **options)
+
+    def encode_batch_fast(self, texts, **options):
+        self.words += sum(len(text.split()) for text in texts)
+        return self.tokens.encode_batch_fast(texts, **options)
+
+
+def test_forms_of_a_word_are_encoded_once(reference):
+    counting = Counting(reference)
+    text = "Word word, WORD. word! Word; other Other, other. OTHER!"
+    ids, _ = token_files.encode_texts(pa.array([text]), counting)
+    assert ids.tolist() == [*reference.encode(text, add_special_tokens=False).ids, token_files.END]
+    assert counting.words == 6  # Two words and four signs.
+
+
+@pytest.mark.parametrize("text", ["İstanbul, İ. क़लम. some words", "<|ENDOFTEXT|> a<|endoftext|>b. É. é.", "e\u0301. ß? Ǆ! it's. 12. ."])
+def test_letters_that_fall_apart_keep_their_ids(reference, text):
+    ids, _ = token_files.encode_texts(pa.array([text]), reference)
+    assert ids.tolist() == [*reference.encode(text, add_special_tokens=False).ids, token_files.END]
+
+
 def _rows() -> list[tuple]:
     """Made-up texts: one longer than two blocks, empty ones, a repeated row and repeated ids."""
     rows = [(i, f"Text number {i} of some, <|endoftext|> it says!" * (i % 4), "x") for i in range(300, 0, -1)]
