@@ -60,7 +60,10 @@ def tokenizer(folder: str) -> Tokenizer:
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """``ids`` in ``bits`` bits each."""
-    wide = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
+    raw = ids.astype("<u4").view(np.uint8).reshape(-1, 4)
+    if bits % 8 == 0:
+        return raw[:, :bits // 8].tobytes()
+    wide = np.unpackbits(raw, axis=1, bitorder="little")
     return np.packbits(wide[:, :bits], bitorder="little").tobytes()
 
 
@@ -68,6 +71,10 @@ def unpack(packed: bytes, bits: int, first: int, count: int) -> np.ndarray:
     """``count`` ids from number ``first`` on; only their own bytes are looked at."""
     start, skip = divmod(first * bits, 8)
     raw = np.frombuffer(packed, np.uint8, -(-(skip + count * bits) // 8), start)
+    if bits % 8 == 0:
+        whole = np.zeros((count, 4), np.uint8)
+        whole[:, :bits // 8] = raw.reshape(count, bits // 8)
+        return whole.view("<u4").ravel()
     wide = np.zeros((count, 32), np.uint8)
     wide[:, :bits] = np.unpackbits(raw, bitorder="little")[skip:skip + count * bits].reshape(count, bits)
     return np.packbits(wide, axis=1, bitorder="little").view("<u4").ravel()
