@@ -4,7 +4,9 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from snapflat.operators import nearest
 from snapflat.plans import neighbours, spelling
 from tests.conftest import assert_same_bag, duck
 
@@ -26,6 +28,16 @@ def test_remote_places_and_shared_places_find_their_nearest(spark):
                      "far": ["pole", "a", "b"], "pole": ["a", "b", "c"]}
 
 
+def test_a_target_is_copied_to_eight_cubes_and_a_place_looks_in_one(spark):
+    targets = spark.createDataFrame([("a", 50.0, 8.0), ("b", -10.0, 179.99)], "key string, lat double, lon double")
+    held = {(r.key, r.x, r.y, r.z) for r in nearest._within_reach(targets, 5.0).collect()}
+    assert len(held) == 16
+    # All within 5 km of their target.
+    places = spark.createDataFrame([("a", 50.04, 8.0), ("a", 49.98, 7.95), ("a", 50.0, 8.06), ("b", -10.0, -179.98)], "key string, lat double, lon double")
+    cubes = places.select("key", *[F.floor(c) for c in nearest._position(5.0).values()])
+    assert {tuple(r) for r in cubes.collect()} <= held
+
+
 def _one_error(a, b):
     """Whether ``a`` becomes ``b`` by one insertion, removal, replacement or swap of neighbours."""
     if len(a) > len(b):
