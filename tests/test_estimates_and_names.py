@@ -124,6 +124,13 @@ def test_type_classifier_held_out_accuracy(spark, data_root):
                      "'facility','archive','other')").count() == 0
 
 
+def test_an_acronym_links_to_one_holder_of_a_common_name(spark):
+    rows = [(f"I{i}", "US", "display", "abc") for i in range(5)] + [(f"J{i}", "US", "acronym", "abc") for i in range(4)]
+    rows += [("K", "DE", "acronym", "abc"), ("L", None, "acronym", "abc")]
+    links = resolution._acronym_links(spark.createDataFrame(rows, "node string, cc string, kind string, nn string"))
+    assert sorted(map(tuple, links.collect())) == [(f"J{i}", "I0") for i in range(4)]
+
+
 def test_entity_resolution_clusters_are_consistent(spark, data_root):
     base = f"{data_root}/sf0.01"
     rows = resolution.institution_entity_resolution(spark, base).collect()
