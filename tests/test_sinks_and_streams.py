@@ -205,3 +205,27 @@ def test_change_streams_read_a_table_of_several_files_like_one_file(spark, tmp_p
         assert of_folder and of_folder == of_file
     # All events lie in the last hour seen, which the watermark has not passed.
     assert streams.watermark_window_counts(spark, str(tmp_path / "folder")).columns == ["window_start", "window_end", "events"]
+
+
+def test_a_stream_lists_many_landed_files_in_few_tasks(spark, tmp_path, monkeypatch):
+    from pyspark.sql.streaming import DataStreamWriter
+
+    from snapflat.streaming.snapshot_files import read_institutions, stream_institutions
+
+    # Made-up documents: 40 part files of one line each.
+    folder = tmp_path / "landing/institutions/updated_date=2024-01-01"
+    folder.mkdir(parents=True)
+    for i in range(40):
+        (folder / f"part_{i:03}").write_text(f'{{"id": "https://example.org/I{i}"}}\n')
+    queries, start = [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", lambda self: queries.append(start(self)) or queries[-1])
+    settings = ["spark.sql.sources.parallelPartitionDiscovery.parallelism", "spark.sql.files.openCostInBytes"]
+    before = [spark.conf.get(k) for k in settings]
+    stream_institutions(spark, str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    assert [spark.conf.get(k) for k in settings] == before
+    assert sorted(r.institution_key for r in read_institutions(spark, str(tmp_path / "table")).collect()) == sorted(
+        f"I{i}" for i in range(40))
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(queries[0].runId))
+              for s in tracker.getJobInfo(j).stageIds]
+    assert len(stages) > 1 and max(s.numTasks for s in stages) <= spark.sparkContext.defaultParallelism
