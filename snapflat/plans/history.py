Order the versions of an institution after one shuffle

Symptom: institution_history shuffled about ten times as much as it read: every version went by (institution, moment), by (institution, hour) and by institution, and twice so, once for the state before and once for the end of an interval.
Fix: Institutions with over a thousandth of the versions are found with approx_top_k. Only theirs are still ordered by hours, and each hour is given the row before it instead of being joined to it. All others are shuffled once by institution and sorted once, which serves all three steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 786 -> 435 s, shuffle 6.23 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.92 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 3623 -> 1328 s, shuffle 37.71 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 5.53 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 844 -> 454 s, shuffle 5.68 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.89 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -1,9 +1,10 @@
 """The past of every institution, from snapshot versions and the change feed together.
 
 A timeline holds one state per institution and moment.  Looking at its neighbours
-needs an order within an institution, and one institution may hold a large share of
-the feed.  So states are ordered within hours, and the hours of an institution, which
-are few, among each other.
+needs an order within an institution.  Most institutions have few versions, so each is
+ordered in one place.  But one institution may hold a large share of the feed.  The
+versions of such a busy one are ordered within hours, and its hours, which are few,
+among each other.
 """
 
 from __future__ import annotations
@@ -20,24 +21,42 @@ _DOC_COLUMNS = ["id", "display_name", "type", "country_code", "country_id", "cit
 _EVENT_COLUMNS = ["change_id", "institution_id", "op", "event_time", *ATTRIBUTES]
 
 
-def _neighbour(rows: DataFrame, value: Column, name: str, later: bool = False) -> DataFrame:
-    """``rows`` with the (non-null) ``value`` of the institution's row before, or the one after if ``later``."""
-    hour = F.floor(F.unix_seconds("at") / 3600)
-    rows = rows.withColumn("hour", hour).withColumn("value", value)
-    order, last = (F.desc, F.min_by) if later else (F.asc, F.max_by)
-    ends = rows.groupBy("institution_key", "hour").agg(last("value", "at").alias("end"))
-    ends = ends.select("institution_key", "hour", F.lag("end").over(Window.partitionBy("institution_key").orderBy(order("hour"))).alias("beyond"))
-    within = F.lag("value").over(Window.partitionBy("institution_key", "hour").orderBy(order("at")))
-    return rows.withColumn("value", within).join(ends, ["institution_key", "hour"]).withColumn(
-        name, F.coalesce("value", "beyond")).drop("hour", "value", "beyond")
+#: A busy institution has more than one in this many versions, so there are always fewer busy ones than this.
+BUSY = 1000
+
+
+def _parts(versions: DataFrame) -> list[DataFrame]:
+    """The ``versions`` of all ordinary institutions, and those of busy ones with their ``hour``."""
+    found = versions.agg(F.expr(f"approx_top_k(institution_key, {BUSY})").alias("top"), F.count("*").alias("versions")).first()
+    busy = F.col("institution_key").isin([k["item"] for k in found["top"] if k["count"] * BUSY > found["versions"]])
+    return [versions.where(~busy), versions.where(busy).withColumn("hour", F.floor(F.unix_seconds("at") / 3600))]
 
 
-def timeline(docs: DataFrame, events: DataFrame) -> DataFrame:
+def _group(rows: DataFrame) -> list[str]:
+    """The columns whose equal ``rows`` are ordered in one place."""
+    return [c for c in ("institution_key", "hour") if c in rows.columns]
+
+
+def _neighbour(rows: DataFrame, value: Column, name: str, later: bool = False) -> DataFrame:
+    """``rows`` with the (non-null) ``value`` of the institution's row before, or the one after if ``later``."""
+    rows = rows.select("*", value.alias("value"), F.lit(True).alias("own"))
+    if "hour" in rows.columns:
+        # Every hour is given the nearest row of the institution's hour before (or after).
+        order, pick, end = (F.desc, F.min_by, F.min) if later else (F.asc, F.max_by, F.max)
+        ends = rows.groupBy("institution_key", "hour").agg(pick("value", "at").alias("value"), end("at").alias("at"))
+        hours = Window.partitionBy("institution_key").orderBy(order("hour"))
+        rows = rows.unionByName(ends.withColumn("hour", F.lead("hour").over(hours)), allowMissingColumns=True)
+    near = (F.lead if later else F.lag)("value").over(Window.partitionBy(*_group(rows)).orderBy("at"))
+    return rows.withColumn(name, near).where("own").drop("value", "own")
+
+
+def timelines(docs: DataFrame, events: DataFrame) -> list[DataFrame]:
     """The state of each institution from every moment on (``at``) at which it has a version, and the state before.
 
     A document counts from the start of its partition's day in UTC, the newest of a day
     wins, and an event beats it; of events at one time the greatest ``change_id`` wins.  A
     state is a struct of ``exists`` and the attributes, which are null when it was deleted.
+    Ordinary and busy institutions are in separate tables.
     """
     rank = ["is_event", "change_id", "ingested_at", "id", *[c for c in _DOC_COLUMNS[1:7]]]
     versions = docs.where("id is not null").select(
@@ -46,11 +65,14 @@ def timeline(docs: DataFrame, events: DataFrame) -> DataFrame:
     happened = keyed(events).where(valid_op() & F.col("institution_key").isNotNull()).select(
         "institution_key", F.col("event_time").alias("at"), (F.col("op") == "upsert").alias("exists"), F.lit(True).alias("is_event"),
         "change_id", *ATTRIBUTES)
-    best = versions.unionByName(happened, allowMissingColumns=True).groupBy("institution_key", "at").agg(
-        F.max(F.struct(*rank, "exists")).alias("v"))
-    kept = [F.when(F.col("v.exists"), F.col(f"v.{c}")).alias(c) for c in ATTRIBUTES]
-    states = best.select("institution_key", "at", F.struct(F.col("v.exists").alias("exists"), *kept).alias("state"))
-    return _neighbour(states, F.col("state"), "before")
+    kept = [F.when(F.col("exists"), F.col(c)).alias(c) for c in ATTRIBUTES]
+    found = []
+    for part in _parts(versions.unionByName(happened, allowMissingColumns=True).where("at is not null")):
+        # The last version of a moment counts.  Sorted like this, the moments are in order too, so one sort is enough.
+        following = F.lead("at").over(Window.partitionBy(*_group(part)).orderBy("at", *rank, "exists"))
+        best = part.withColumn("following", following).where("following is null or following != at")
+        found.append(_neighbour(best.select(*_group(part), "at", F.struct("exists", *kept).alias("state")), F.col("state"), "before"))
+    return found
 
 
 def institution_intervals(docs: DataFrame, events: DataFrame) -> DataFrame:
@@ -59,15 +81,16 @@ def institution_intervals(docs: DataFrame, events: DataFrame) -> DataFrame:
     ``valid_to`` is null for what still holds.  A deleted institution has no row until it comes back.
     """
     known = F.coalesce(F.col("before.exists"), F.lit(False))
-    turns = timeline(docs, events).where(F.col("state.exists") & ~known | ~F.col("state").eqNullSafe(F.col("before")) & known)
-    return _neighbour(turns.drop("before"), F.col("at"), "valid_to", later=True).where("state.exists").select(
-        "institution_key", F.col("at").alias("valid_from"), "valid_to", *[f"state.{c}" for c in ATTRIBUTES])
+    turn = F.col("state.exists") & ~known | ~F.col("state").eqNullSafe(F.col("before")) & known
+    ordinary, busy = (_neighbour(t.where(turn).drop("before"), F.col("at"), "valid_to", later=True).where("state.exists").select(
+        "institution_key", F.col("at").alias("valid_from"), "valid_to", *[f"state.{c}" for c in ATTRIBUTES]) for t in timelines(docs, events))
+    return ordinary.unionByName(busy)
 
 
 def events_with_state(docs: DataFrame, events: DataFrame) -> DataFrame:
     """Every valid event with the institution's state just before it, and what the event did to it."""
-    before = timeline(docs, events).select("institution_key", F.col("at").alias("event_time"), "before")
-    single = keyed(distinct_events(events.where(valid_op()))).join(before, ["institution_key", "event_time"], "left")
+    ordinary, busy = (t.select("institution_key", F.col("at").alias("event_time"), "before") for t in timelines(docs, events))
+    single = keyed(distinct_events(events.where(valid_op()))).join(ordinary.unionByName(busy), ["institution_key", "event_time"], "left")
     known = F.coalesce(F.col("before.exists"), F.lit(False))
     same = F.lit(True)
     for c in ATTRIBUTES:
