Find the state before an event where the versions are sorted

Symptom: institution_state_at_event shuffled ten times as much as it read. The timeline was built by moments, then joined back to the events, which had been shuffled once more to drop redeliveries.
Evidence: Over 67 MB of input it wrote and read 667 MB of shuffle data in 9 exchanges, measured before the previous commit, which already orders ordinary institutions after one shuffle.
Fix: Events stay in the timeline, so each sees the state before it without a join, also when several happen at one time. Redeliveries are equal rows, so they end up side by side in the sorted timeline and are dropped there; distinct_events takes the columns by which its rows are dealt out already.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1234 -> 413 s, shuffle 6.69 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.92 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5289 -> 1233 s, shuffle 40.57 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 5.53 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 1227 -> 369 s, shuffle 6.19 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.89 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,12 @@ VALID_OPS = ("upsert", "delete")
 CHANGE_VALUES = ["display_name", "cited_by_count", "works_count", "country_code"]
 
 
-def distinct_events(changes: DataFrame) -> DataFrame:
-    """One row per change id (deliveries of one event are identical rows)."""
-    return changes.dropDuplicates(["change_id"])
+def distinct_events(changes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per change id (deliveries of one event are identical rows).
+
+    Rows that are dealt out and sorted by ``within`` already are compared where they are, without a shuffle.
+    """
+    return changes.dropDuplicates([*within, "change_id"])
 
 
 def keyed(changes: DataFrame) -> DataFrame:

@@ -28,8 +28,9 @@ BUSY = 1000
 def _parts(versions: DataFrame) -> list[DataFrame]:
     """The ``versions`` of all ordinary institutions, and those of busy ones with their ``hour``."""
     found = versions.agg(F.expr(f"approx_top_k(institution_key, {BUSY})").alias("top"), F.count("*").alias("versions")).first()
-    busy = F.col("institution_key").isin([k["item"] for k in found["top"] if k["count"] * BUSY > found["versions"]])
-    return [versions.where(~busy), versions.where(busy).withColumn("hour", F.floor(F.unix_seconds("at") / 3600))]
+    keys = [k["item"] for k in found["top"] if k["item"] is not None and k["count"] * BUSY > found["versions"]]
+    busy = F.coalesce(F.col("institution_key").isin(keys), F.lit(False))
+    return [versions.where(~busy), versions.where(busy).withColumn("hour", F.floor(F.col("at") / 3_600_000_000))]
 
 
 def _group(rows: DataFrame) -> list[str]:
@@ -38,40 +39,44 @@ def _group(rows: DataFrame) -> list[str]:
 
 
 def _neighbour(rows: DataFrame, value: Column, name: str, later: bool = False) -> DataFrame:
-    """``rows`` with the (non-null) ``value`` of the institution's row before, or the one after if ``later``."""
+    """``rows`` with the last non-null ``value`` that the institution has before their moment, or the next row's if ``later``."""
     rows = rows.select("*", value.alias("value"), F.lit(True).alias("own"))
     if "hour" in rows.columns:
         # Every hour is given the nearest row of the institution's hour before (or after).
         order, pick, end = (F.desc, F.min_by, F.min) if later else (F.asc, F.max_by, F.max)
-        ends = rows.groupBy("institution_key", "hour").agg(pick("value", "at").alias("value"), end("at").alias("at"))
+        ends = rows.where("value is not null").groupBy("institution_key", "hour").agg(pick("value", "at").alias("value"), end("at").alias("at"))
         hours = Window.partitionBy("institution_key").orderBy(order("hour"))
         rows = rows.unionByName(ends.withColumn("hour", F.lead("hour").over(hours)), allowMissingColumns=True)
-    near = (F.lead if later else F.lag)("value").over(Window.partitionBy(*_group(rows)).orderBy("at"))
+    moments = Window.partitionBy(*_group(rows)).orderBy("at")
+    earlier = moments.rangeBetween(Window.unboundedPreceding, -1)
+    near = F.lead("value").over(moments) if later else F.last("value", ignorenulls=True).over(earlier)
     return rows.withColumn(name, near).where("own").drop("value", "own")
 
 
 def timelines(docs: DataFrame, events: DataFrame) -> list[DataFrame]:
-    """The state of each institution from every moment on (``at``) at which it has a version, and the state before.
+    """Every version with the ``state`` of its institution from its moment on (``at``, in microseconds), and the state before.
 
     A document counts from the start of its partition's day in UTC, the newest of a day
     wins, and an event beats it; of events at one time the greatest ``change_id`` wins.  A
     state is a struct of ``exists`` and the attributes, which are null when it was deleted.
+    Versions that lost against another of the same moment have no state, and neither have
+    those without a key or time.
     Ordinary and busy institutions are in separate tables.
     """
     rank = ["is_event", "change_id", "ingested_at", "id", *[c for c in _DOC_COLUMNS[1:7]]]
     versions = docs.where("id is not null").select(
-        short_key("id").alias("institution_key"), F.timestamp_seconds(F.unix_date("updated_date") * 86400).alias("at"),
+        short_key("id").alias("institution_key"), (F.unix_date("updated_date") * 86_400_000_000).alias("at"),
         F.lit(True).alias("exists"), F.lit(False).alias("is_event"), F.lit(None).cast("long").alias("change_id"), *_DOC_COLUMNS[:7], "ingested_at")
-    happened = keyed(events).where(valid_op() & F.col("institution_key").isNotNull()).select(
-        "institution_key", F.col("event_time").alias("at"), (F.col("op") == "upsert").alias("exists"), F.lit(True).alias("is_event"),
+    happened = keyed(events).where(valid_op()).select(
+        "institution_key", F.unix_micros("event_time").alias("at"), (F.col("op") == "upsert").alias("exists"), F.lit(True).alias("is_event"),
         "change_id", *ATTRIBUTES)
-    kept = [F.when(F.col("exists"), F.col(c)).alias(c) for c in ATTRIBUTES]
+    state = F.struct("exists", *[F.when(F.col("exists"), F.col(c)).alias(c) for c in ATTRIBUTES])
     found = []
-    for part in _parts(versions.unionByName(happened, allowMissingColumns=True).where("at is not null")):
+    for part in _parts(versions.unionByName(happened, allowMissingColumns=True)):
         # The last version of a moment counts.  Sorted like this, the moments are in order too, so one sort is enough.
         following = F.lead("at").over(Window.partitionBy(*_group(part)).orderBy("at", *rank, "exists"))
-        best = part.withColumn("following", following).where("following is null or following != at")
-        found.append(_neighbour(best.select(*_group(part), "at", F.struct("exists", *kept).alias("state")), F.col("state"), "before"))
+        counts = F.expr("institution_key is not null and at is not null and (following is null or following != at)")
+        found.append(_neighbour(part.withColumn("following", following).withColumn("state", F.when(counts, state)), F.col("state"), "before"))
     return found
 
 
@@ -82,23 +87,28 @@ def institution_intervals(docs: DataFrame, events: DataFrame) -> DataFrame:
     """
     known = F.coalesce(F.col("before.exists"), F.lit(False))
     turn = F.col("state.exists") & ~known | ~F.col("state").eqNullSafe(F.col("before")) & known
-    ordinary, busy = (_neighbour(t.where(turn).drop("before"), F.col("at"), "valid_to", later=True).where("state.exists").select(
-        "institution_key", F.col("at").alias("valid_from"), "valid_to", *[f"state.{c}" for c in ATTRIBUTES]) for t in timelines(docs, events))
+    turns = [t.where("state is not null").where(turn).select(*_group(t), "at", "state") for t in timelines(docs, events)]
+    ordinary, busy = (_neighbour(t, F.col("at"), "valid_to", later=True).where("state.exists").select(
+        "institution_key", F.timestamp_micros("at").alias("valid_from"), F.timestamp_micros("valid_to").alias("valid_to"),
+        *[f"state.{c}" for c in ATTRIBUTES]) for t in turns)
     return ordinary.unionByName(busy)
 
 
 def events_with_state(docs: DataFrame, events: DataFrame) -> DataFrame:
     """Every valid event with the institution's state just before it, and what the event did to it."""
-    ordinary, busy = (t.select("institution_key", F.col("at").alias("event_time"), "before") for t in timelines(docs, events))
-    single = keyed(distinct_events(events.where(valid_op()))).join(ordinary.unionByName(busy), ["institution_key", "event_time"], "left")
     known = F.coalesce(F.col("before.exists"), F.lit(False))
     same = F.lit(True)
     for c in ATTRIBUTES:
         same &= F.col(c).eqNullSafe(F.col(f"before.{c}"))
-    effect = (F.when(F.col("op") == "delete", F.when(known, "deleted").otherwise("none"))
+    effect = (F.when(~F.col("exists"), F.when(known, "deleted").otherwise("none"))
               .when(~known, "created").when(same, "unchanged").otherwise("changed"))
-    return single.select("change_id", "institution_key", "event_time", effect.alias("effect"),
-                         *[F.col(f"before.{c}").alias(f"previous_{c}") for c in ATTRIBUTES])
+    found = []
+    for t in timelines(docs, events):
+        place = [*_group(t), "at", "is_event"]
+        seen = t.where("is_event").select(*place, "change_id", effect.alias("effect"), *[F.col(f"before.{c}").alias(f"previous_{c}") for c in ATTRIBUTES])
+        found.append(distinct_events(seen, place).select("change_id", "institution_key", F.timestamp_micros("at").alias("event_time"), "effect",
+                                                         *[f"previous_{c}" for c in ATTRIBUTES]))
+    return found[0].unionByName(found[1])
 
 
 def institution_history(spark: SparkSession, base: str) -> DataFrame:

@@ -89,3 +89,20 @@ def test_versions_of_ordinary_institutions_are_shuffled_once(spark):
     found = history.institution_intervals(*_ordinary(spark))
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert found.where("valid_to = timestamp_seconds(cited_by_count)").count() == 3000
+
+
+def test_events_of_ordinary_institutions_are_shuffled_once(spark):
+    found = history.events_with_state(*_ordinary(spark))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert found.where("effect = 'deleted' and previous_works_count = change_id").count() == found.count() == 3000
+
+
+@pytest.mark.parametrize("busy", [1, 1000], ids=["all ordinary", "all busy"])
+def test_events_at_one_time_see_the_same_state(spark, monkeypatch, busy):
+    monkeypatch.setattr(history, "BUSY", busy)
+    at = [dt.datetime(2024, 1, 1, h, 30, tzinfo=dt.timezone.utc) for h in (1, 1, 1, 5)]
+    events = [(i, "a.org/I1", "upsert", t, name, None, 1, 1) for i, (t, name) in enumerate(zip(at, "ABCD"))]
+    events += [(9, "a.org/I1", "upsert", at[0].replace(minute=10), "first", None, 1, 1), events[0], events[3]]
+    got = history.events_with_state(spark.createDataFrame([], DOCS), spark.createDataFrame(events, EVENTS))
+    assert sorted(map(tuple, got.select("change_id", "effect", "previous_display_name").collect())) == [
+        (0, "changed", "first"), (1, "changed", "first"), (2, "changed", "first"), (3, "changed", "C"), (9, "created", None)]
