@@ -52,13 +52,17 @@ def nearest(places: DataFrame, targets: DataFrame, count: int) -> DataFrame:
         looks = waiting.select("lat", "lon", *[F.floor(c).alias(n) for n, c in _position(reach).items()])
         seen = looks.join(_within_reach(targets, reach), ["x", "y", "z"]).select(
             "lat", "lon", "key", great_circle_km(F.col("lat"), F.col("lon"), F.col("to_lat"), F.col("to_lon")).alias("distance_km"))
-        found = _cut(seen.withColumn("n", F.row_number().over(here.orderBy("distance_km", "key"))).where(F.col("n") <= count))
-        if reach >= 2 * EARTH_RADIUS_KM:
-            done.append(found.drop("n"))
+        widest = reach >= 2 * EARTH_RADIUS_KM
+        if not widest:
+            # Cubes also show what is beyond reach, most of what they hold.  It settles no place, so it isn't sorted.
+            seen = seen.where(F.col("distance_km") <= reach)
+        ranked = seen.withColumn("n", F.row_number().over(here.orderBy("distance_km", "key"))).where(F.col("n") <= count)
+        found = _cut(ranked.withColumn("found", F.max("n").over(here)))
+        settled = found if widest else found.where(F.col("found") == count)
+        done.append(settled.drop("n", "found"))
+        if widest:
             break
-        settled = found.where((F.col("n") == count) & (F.col("distance_km") <= reach)).select("lat", "lon")
-        done.append(found.drop("n").join(settled, ["lat", "lon"], "left_semi"))
-        waiting = _cut(waiting.join(settled, ["lat", "lon"], "left_anti"))
+        waiting = _cut(waiting.join(settled.where("n = 1").select("lat", "lon"), ["lat", "lon"], "left_anti"))
         if waiting.isEmpty():
             break
         reach *= WIDER

@@ -38,6 +38,24 @@ def test_a_target_is_copied_to_eight_cubes_and_a_place_looks_in_one(spark):
     assert {tuple(r) for r in cubes.collect()} <= held
 
 
+def test_targets_beyond_reach_are_not_ranked(spark, monkeypatch):
+    """One place has its target in reach; the other shares a cube with it but only finds it with a wider reach."""
+    plans, cut = [], nearest._cut
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return cut(df)
+
+    monkeypatch.setattr(nearest, "_cut", noted)
+    places = spark.createDataFrame([(50.0, 8.0), (50.05, 8.0), (-50.0, float("nan"))], "lat double, lon double")
+    targets = spark.createDataFrame([("a", 50.0, 8.0)], "key string, lat double, lon double")
+    found = nearest.nearest(places, targets, 1)
+    assert sorted((r.lat, r.key, round(r.distance_km)) for r in found.where("lat > 0").collect()) == [(50.0, "a", 0), (50.05, "a", 6)]
+    ranked = [p for p in plans if "row_number() windowspecdefinition(lat" in p and "distance_km" in p]
+    assert "<= 5.0)" in ranked[0] and "<= 20.0)" in ranked[1]
+    assert not any("LeftSemi" in p for p in plans) and "LeftSemi" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _one_error(a, b):
     """Whether ``a`` becomes ``b`` by one insertion, removal, replacement or swap of neighbours."""
     if len(a) > len(b):
